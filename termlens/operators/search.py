@@ -19,6 +19,16 @@ from termlens.functions.casing import fold_key
 
 KeyFn = Callable[[Column], Column]
 
+# Scores are sums of floating-point weights; sums of the same weights taken in
+# a different order can differ in the last bits. Rankings compare scores
+# rounded to this many decimals so that equal sums tie and fall back to doc_id.
+TIE_DECIMALS = 9
+
+
+def rank_order() -> list[Column]:
+    """Sort keys of a ranking: score descending (to :data:`TIE_DECIMALS`), then ``doc_id``."""
+    return [F.desc(F.round("score", TIE_DECIMALS)), F.asc("doc_id")]
+
 
 def query_words(spark: SparkSession, words: Sequence[str]) -> DataFrame:
     """A query as rows ``position int, query_term string`` (repeats kept)."""
@@ -45,7 +55,7 @@ def score_documents(matches: DataFrame) -> DataFrame:
 
 def rank_documents(scores: DataFrame) -> DataFrame:
     """All scored documents as ``score, doc_id`` in rank order (ties by ``doc_id``)."""
-    return scores.select("score", "doc_id").orderBy(F.desc("score"), F.asc("doc_id"))
+    return scores.select("score", "doc_id").orderBy(*rank_order())
 
 
 def top_k(scores: DataFrame, k: int = 10) -> DataFrame:
@@ -54,8 +64,8 @@ def top_k(scores: DataFrame, k: int = 10) -> DataFrame:
     ``orderBy().limit()`` plans as a partial top-k per partition followed by one
     merge of at most ``k`` rows per partition, so no task sees all scores.
     """
-    best = scores.orderBy(F.desc("score"), F.asc("doc_id")).limit(k)
-    w = Window.orderBy(F.desc("score"), F.asc("doc_id"))
+    best = scores.orderBy(*rank_order()).limit(k)
+    w = Window.orderBy(*rank_order())
     return best.select(
         F.row_number().over(w).cast("int").alias("rank"), "doc_id", "score"
     )
@@ -144,7 +154,7 @@ def top_k_per_group(scores: DataFrame, group: str, k: int) -> DataFrame:
     shuffle, so a group matching every document sends at most ``k`` rows per
     partition.
     """
-    w = Window.partitionBy(group).orderBy(F.desc("score"), F.asc("doc_id"))
+    w = Window.partitionBy(group).orderBy(*rank_order())
     return (
         scores.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termlens.operators.index import IndexBuild, n_docs_value, tfidf
-from termlens.operators.search import query_words, rank_documents, search
+from termlens.operators.search import TIE_DECIMALS, query_words, rank_documents, search
 from termlens.session import ensure_checkpoint_dir
 from termlens.sources import layouts
 from termlens.sources.corpus import (
@@ -161,25 +161,28 @@ def search_saved_index_job(
     return scores
 
 
-def ranking_with_positions(ranking: DataFrame) -> DataFrame:
+def ranking_with_positions(ranking: DataFrame, tie_decimals: int | None = None) -> DataFrame:
     """``position, score, doc_id``: 1-based rank order positions, computed distributedly.
 
     The ranking is range-partitioned by the sort key; each partition numbers
     its rows locally and adds the row count of all earlier partitions (a table
-    with one row per partition, broadcast back).
+    with one row per partition, broadcast back). With ``tie_decimals`` scores
+    equal to that many decimals tie (for sums of weights, whose last bits
+    depend on summation order).
     """
+    key = F.col("score") if tie_decimals is None else F.round("score", tie_decimals)
+    order = [F.desc("_key"), F.asc("doc_id")]
     ordered = (
         ranking.select("score", "doc_id")
-        .repartitionByRange(F.desc("score"), F.asc("doc_id"))
-        .sortWithinPartitions(F.desc("score"), F.asc("doc_id"))
+        .withColumn("_key", key)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
     )
     ordered = _checkpointed(
         ordered.withColumn("_part", F.spark_partition_id()).withColumn(
             "_local", F.monotonically_increasing_id()
         )
     )
-    from pyspark.sql import Window
-
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     offsets = sizes.select(
         "_part",
@@ -244,7 +247,7 @@ def index_search_rank_job(
     write_index_table(build.index, index_path)
     index = spark.read.parquet(index_path)
     scores = search(index, query_words(spark, words))
-    ranked = _checkpointed(ranking_with_positions(scores))
+    ranked = _checkpointed(ranking_with_positions(scores, tie_decimals=TIE_DECIMALS))
     write_ranking_text(ranked, out_path, single_file=True)
     return ranked
 
