@@ -42,8 +42,13 @@ def idf_of(df_col: Column, n_docs: Column) -> Column:
 
 
 def document_frequency(counts: DataFrame) -> DataFrame:
-    """``term, df``: documents holding each term (rows of ``counts`` are distinct pairs)."""
-    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """``term, df``: documents holding each term (rows of ``counts`` are distinct pairs).
+
+    ``df`` counts the pairs with ``n > 0`` (all of them): referring to ``n``
+    keeps this branch's view of ``counts`` identical to the other consumers',
+    so Spark reuses one shuffle of the counts instead of tokenizing twice.
+    """
+    return counts.groupBy("term").agg(F.count(F.when(F.col("n") > 0, 1)).alias("df"))
 
 
 def inverse_document_frequency(df_table: DataFrame, n_docs: DataFrame | Column | int) -> DataFrame:

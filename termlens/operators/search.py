@@ -117,32 +117,47 @@ def distinct_queries(log: DataFrame) -> DataFrame:
 def query_bags(queries: DataFrame, key: KeyFn = fold_key) -> DataFrame:
     """Queries reduced to the bag of their folded words.
 
-    Input ``query_id, words``. Output ``query_id, bag`` where ``bag`` is the
-    sorted array of folded words; queries with equal bags have equal results,
-    so a hot query repeated across the log is scored once.
+    Input ``query_id, words``. Output ``query_id, bag, bag_id`` where ``bag``
+    is the sorted array of folded words and ``bag_id`` a 128-bit hash of it
+    (two independent 64-bit hashes), the compact key used for scoring.
+    Queries with equal bags have equal results, so a hot query repeated
+    across the log is scored once.
     """
-    return queries.select(
-        "query_id",
-        F.array_sort(F.transform(F.col("words"), lambda w: key(w))).alias("bag"),
-    ).where(F.size("bag") > 0)
+    bag = F.array_sort(F.transform(F.col("words"), lambda w: key(w)))
+    return (
+        queries.select("query_id", bag.alias("bag"))
+        .where(F.size("bag") > 0)
+        .withColumn("bag_id", F.struct(F.xxhash64("bag").alias("h1"), F.xxhash64(F.lit(0x5EED), "bag").alias("h2")))
+    )
 
 
 def bag_words(bags: DataFrame) -> DataFrame:
-    """``bag, term_key, mult``: each distinct folded word of each distinct bag."""
+    """``bag_id, term_key, mult``: each distinct folded word of each distinct bag."""
     return (
-        bags.select("bag")
-        .distinct()
-        .select("bag", F.explode("bag").alias("term_key"))
-        .groupBy("bag", "term_key")
+        bags.select("bag_id", "bag")
+        .dropDuplicates(["bag_id"])
+        .select("bag_id", F.explode("bag").alias("term_key"))
+        .groupBy("bag_id", "term_key")
         .agg(F.count(F.lit(1)).alias("mult"))
     )
 
 
 def score_bags(folded: DataFrame, words: DataFrame) -> DataFrame:
-    """``bag, doc_id, score`` for each distinct bag against a folded index."""
+    """``bag_id, doc_id, score`` for each distinct bag against a folded index.
+
+    The join multiplies rows: a common word reaches most documents, once per
+    bag holding it. Both inputs are therefore spread over the shuffle
+    partitions with an explicit count (which adaptive execution keeps), so
+    whichever side streams past the broadcast one, the multiplied rows are
+    produced and pre-summed by all tasks rather than by the one or two tasks
+    a small input would otherwise be coalesced into.
+    """
+    spark = words.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
-        words.join(folded, "term_key")
-        .groupBy("bag", "doc_id")
+        words.repartition(n, "bag_id")
+        .join(folded.repartition(n, "term_key", "doc_id"), "term_key")
+        .groupBy("bag_id", "doc_id")
         .agg(F.sum(F.col("mult") * F.col("weight")).alias("score"))
     )
 
@@ -168,5 +183,5 @@ def batch_search(folded: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     matchless queries give no rows.
     """
     bags = query_bags(queries)
-    best = top_k_per_group(score_bags(folded, bag_words(bags)), "bag", k)
-    return bags.join(best, "bag").select("query_id", "rank", "doc_id", "score")
+    best = top_k_per_group(score_bags(folded, bag_words(bags)), "bag_id", k)
+    return bags.join(best, "bag_id").select("query_id", "rank", "doc_id", "score")

@@ -306,10 +306,10 @@ def _per_query_matches(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     build = corpus_build(spark, folder)
     bags = S.query_bags(queries)
     scores = S.score_bags(_log_folded_index(build, queries), S.bag_words(bags))
-    per_bag = scores.groupBy("bag").agg(
+    per_bag = scores.groupBy("bag_id").agg(
         F.count(F.lit(1)).alias("n_matches"), F.max("score").alias("best_score")
     )
-    return queries, bags.join(per_bag, "bag").select("query_id", "n_matches", "best_score")
+    return queries, bags.join(per_bag, "bag_id").select("query_id", "n_matches", "best_score")
 
 
 def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:

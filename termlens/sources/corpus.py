@@ -20,6 +20,20 @@ from termlens.functions.text import (
 )
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    Tokenizing costs far more per row than reading, and a table stored as a
+    few large row groups is scanned by a few tasks. Such an input is
+    round-robin repartitioned once, before the per-row work; an input already
+    split into enough partitions (any large table) is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def visible_files(files: DataFrame) -> DataFrame:
     """Listing rows of files a scan reads, with ``doc_id`` (base name) and ``dir``.
 
@@ -43,7 +57,7 @@ def listing_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     docs = visible_files(files).select("file_id", "doc_id")
     return (
-        lines.select("file_id", "byte_offset", "line")
+        balanced(lines.select("file_id", "byte_offset", "line"))
         .join(docs, "file_id")
         .select(
             "doc_id",
@@ -64,7 +78,7 @@ def table_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     Output: ``doc_id, line`` (``doc_id`` keeps the id column's type).
     """
-    return docs.select(
+    return balanced(docs.select(id_col, text_col)).select(
         F.col(id_col).alias("doc_id"),
         F.explode(split_lines(F.col(text_col))).alias("line"),
     )
