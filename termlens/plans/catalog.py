@@ -483,3 +483,58 @@ def export_ranking_text(spark: SparkSession, folder: str) -> DataFrame:
         fresh_dir(spark, "ranking-text-quarantine"),
     )
     return jobs.ranking_lines(ranked)
+
+
+# ---------------------------------------------------------------- estimates
+
+
+def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
+    from termlens.operators import approx
+
+    return approx.approx_distinct_terms(corpus_build(spark, folder).tokens)
+
+
+def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from termlens.operators import approx
+
+    files = table(spark, folder, "corpus_files")
+    lengths = approx.document_lengths(corpus_build(spark, folder), visible_files(files))
+    return approx.approx_length_quantiles(spark, lengths)
+
+
+def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    from termlens.operators import approx
+
+    return approx.document_frequency_estimate(corpus_build(spark, folder))
+
+
+def approx_top_terms_by_df(spark: SparkSession, folder: str) -> DataFrame:
+    from termlens.operators import approx
+
+    return approx.top_terms_by_df_estimate(corpus_build(spark, folder))
+
+
+def approx_query_word_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    from termlens.operators import approx
+
+    return approx.query_word_popularity(_log_queries(spark, folder))
+
+
+def refresh_index_with_new_files(spark: SparkSession, folder: str, t1=None, t2=None) -> DataFrame:
+    """Index the files landed by ``t1``, then refresh the stored index to ``t2``.
+
+    By default ``t1`` is the median landing time and ``t2`` the latest one,
+    so the refreshed index covers the whole listing.
+    """
+    from termlens.plans import refresh
+
+    files, lines = corpus(spark, folder)
+    if t1 is None or t2 is None:
+        bounds = files.agg(
+            F.percentile_approx("landed_at", 0.5).alias("t1"), F.max("landed_at").alias("t2")
+        ).collect()[0]
+        t1 = t1 or bounds.t1
+        t2 = t2 or bounds.t2
+    store_dir = fresh_dir(spark, "stored-index")
+    refresh.create_stored_index(files, lines, store_dir, t1)
+    return refresh.refresh_stored_index(files, lines, store_dir, t2)
