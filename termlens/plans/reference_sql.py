@@ -66,29 +66,29 @@ qw AS (SELECT query_id, {full_lower('w')} AS term_key
 """
 
 
-def _layout(table: str, sep: str | None) -> str:
+def _layout(table: str, sep: str | None, p: str = "p", s: str = "s") -> str:
     num = "^ *[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)? *$"
     if sep is None:
         return f"""
-p AS (SELECT part_file, line_no, line,
+{p} AS (SELECT part_file, line_no, line,
         regexp_extract(line, '(?s)^(.*)\\t([^\\t]*)$', 1) AS doc_id,
         regexp_extract(line, '(?s)^(.*)\\t([^\\t]*)$', 2) AS v,
         regexp_matches(line, '(?s)^(.*)\\t([^\\t]*)$') AS m FROM {table}),
-s AS (SELECT *, CASE WHEN line = '' THEN 'empty'
+{s} AS (SELECT *, CASE WHEN line = '' THEN 'empty'
         WHEN m AND doc_id <> '' AND regexp_matches(v, '{num}') THEN 'valid'
-        ELSE 'corrupt' END AS status FROM p)
+        ELSE 'corrupt' END AS status FROM {p})
 """
     rec = f"(?s)^(.*){sep}(.*)\\t([^\\t]*)$"
     return f"""
-p AS (SELECT part_file, line_no, line,
+{p} AS (SELECT part_file, line_no, line,
         regexp_extract(line, '{rec}', 1) AS term,
         regexp_extract(line, '{rec}', 2) AS doc_id,
         regexp_extract(line, '{rec}', 3) AS v,
         regexp_matches(line, '{rec}') AS m FROM {table}),
-s AS (SELECT *, CASE WHEN line = '' THEN 'empty'
+{s} AS (SELECT *, CASE WHEN line = '' THEN 'empty'
         WHEN m AND term <> '' AND doc_id <> '' AND NOT contains(doc_id, chr(9))
              AND regexp_matches(v, '{num}') THEN 'valid'
-        ELSE 'corrupt' END AS status FROM p)
+        ELSE 'corrupt' END AS status FROM {p})
 """
 
 
@@ -208,3 +208,38 @@ QUERIES: dict[str, str] = {
     "import_saved_scores": f"WITH {_layout('saved_scores', None)} SELECT part_file, line_no, doc_id, trim(v)::DOUBLE AS score FROM s WHERE status = 'valid'",
     "rank_saved_scores_job": f"WITH {_layout('saved_scores', None)} SELECT trim(v)::DOUBLE AS score, doc_id FROM s WHERE status = 'valid' ORDER BY score DESC, doc_id",
 }
+
+_SAVED_SEARCH_WORDS = ("he", "Ge", "GE", "ga", "#")
+
+QUERIES.update({
+    "term_postings": f"""WITH {CORPUS} SELECT term, count(*)::BIGINT AS df,
+        list_sort(list(struct_pack(doc_id := doc_id, tf := 1 + log10(n)))) AS postings
+        FROM counts GROUP BY term""",
+    "search_saved_index_job": f"""WITH {_layout('saved_index', '#####')},
+        ix AS (SELECT term, doc_id, trim(v)::DOUBLE AS tfidf FROM s WHERE status = 'valid'),
+        {_search(_SAVED_SEARCH_WORDS, 'ix', '')}
+        SELECT doc_id, score FROM scores""",
+    "resume_index_from_tf": f"""WITH {_layout('saved_tf', '&#&#&')},
+        tf AS (SELECT term, doc_id, trim(v)::DOUBLE AS tf FROM s WHERE status = 'valid'),
+        nd AS (SELECT count(DISTINCT doc_id) AS n FROM tf),
+        df AS (SELECT term, count(*) AS df FROM tf GROUP BY term)
+        SELECT term, doc_id, tf * log10(1 + (SELECT n FROM nd)::DOUBLE / df) AS tfidf FROM tf JOIN df USING (term)""",
+    "batch_search_saved_index": f"""WITH {_layout('saved_index', '#####')},
+        ix AS (SELECT term, doc_id, trim(v)::DOUBLE AS tfidf FROM s WHERE status = 'valid'),
+        {LOG}, {_top10_per_query('ix')}
+        SELECT query_id, rank::INTEGER AS rank, doc_id, score FROM rk WHERE rank <= 10""",
+    "saved_layout_validation_report": f"""WITH {_layout('saved_tf', '&#&#&', 'p1', 's1')},
+        {_layout('saved_index', '#####', 'p2', 's2')}, {_layout('saved_scores', None, 'p3', 's3')},
+        a AS (SELECT 'tf' AS layout, part_file, line_no, line, status FROM s1
+              UNION ALL SELECT 'index', part_file, line_no, line, status FROM s2
+              UNION ALL SELECT 'scores', part_file, line_no, line, status FROM s3),
+        r AS (SELECT *, CASE WHEN status = 'valid' THEN row_number() OVER (
+                PARTITION BY layout, status, line ORDER BY part_file, line_no) END AS occurrence FROM a)
+        SELECT layout, part_file, count(*)::BIGINT AS n_lines,
+               count(*) FILTER (WHERE status = 'empty')::BIGINT AS n_empty,
+               count(*) FILTER (WHERE status = 'valid')::BIGINT AS n_valid,
+               count(*) FILTER (WHERE status = 'corrupt')::BIGINT AS n_corrupt,
+               count(*) FILTER (WHERE occurrence > 1)::BIGINT AS n_repeated
+        FROM r GROUP BY layout, part_file""",
+    "refresh_index_with_new_files": f"WITH {CORPUS} SELECT term, doc_id, tfidf FROM idx",
+})
