@@ -27,10 +27,15 @@ QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
 def approx_distinct_terms(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row ``distinct_terms, distinct_pairs`` estimated with HyperLogLog++."""
+    """One row ``distinct_terms, distinct_pairs`` estimated with HyperLogLog++.
+
+    The sketches take 64-bit hashes of the values rather than the strings, which
+    keeps the per-row update cheap; hash collisions are negligible next to the
+    sketch error.
+    """
     return tokens.agg(
-        F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms"),
-        F.approx_count_distinct(F.struct("term", "doc_id"), rsd).cast("double").alias("distinct_pairs"),
+        F.approx_count_distinct(F.xxhash64("term"), rsd).cast("double").alias("distinct_terms"),
+        F.approx_count_distinct(F.xxhash64("term", "doc_id"), rsd).cast("double").alias("distinct_pairs"),
     )
 
 

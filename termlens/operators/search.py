@@ -150,13 +150,15 @@ def score_bags(folded: DataFrame, words: DataFrame) -> DataFrame:
     partitions with an explicit count (which adaptive execution keeps), so
     whichever side streams past the broadcast one, the multiplied rows are
     produced and pre-summed by all tasks rather than by the one or two tasks
-    a small input would otherwise be coalesced into.
+    a small input would otherwise be coalesced into. The folded index is
+    spread by ``doc_id`` alone: a partitioning its own aggregation does not
+    already provide, so the optimizer keeps it.
     """
     spark = words.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         words.repartition(n, "bag_id")
-        .join(folded.repartition(n, "term_key", "doc_id"), "term_key")
+        .join(folded.repartition(n, "doc_id"), "term_key")
         .groupBy("bag_id", "doc_id")
         .agg(F.sum(F.col("mult") * F.col("weight")).alias("score"))
     )
