@@ -76,6 +76,11 @@ def search(index: DataFrame, words: DataFrame, key: KeyFn = fold_key) -> DataFra
     return score_documents(match_terms(index, words, key))
 
 
+def ranked_search(index: DataFrame, words: DataFrame, key: KeyFn = fold_key) -> DataFrame:
+    """Index and query to ranked documents: ``score, doc_id`` in rank order."""
+    return rank_documents(search(index, words, key))
+
+
 def score_breakdown(index: DataFrame, words: DataFrame) -> DataFrame:
     """Each word's contribution to each matching document.
 

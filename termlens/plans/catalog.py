@@ -476,13 +476,12 @@ def rank_saved_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_ranking_text(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = jobs.rank_saved_scores_job(
+    return jobs.export_ranking_job(
         spark,
         table(spark, folder, "saved_scores"),
         fresh_dir(spark, "ranking-text"),
         fresh_dir(spark, "ranking-text-quarantine"),
     )
-    return jobs.ranking_lines(ranked)
 
 
 # ---------------------------------------------------------------- estimates

@@ -85,12 +85,7 @@ def write_index_table(index: DataFrame, path: str) -> None:
     Rows are range-partitioned and sorted by ``term``, so each file covers a
     term range and its row-group statistics let a filtered scan skip the rest.
     """
-    (
-        index.repartitionByRange("term")
-        .sortWithinPartitions("term", "doc_id")
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
+    index.orderBy("term", "doc_id").write.mode("errorifexists").parquet(path)
 
 
 def documents_index_job(docs: DataFrame, table_path: str) -> DataFrame:
@@ -215,10 +210,28 @@ def rank_saved_scores_job(
     return ranked
 
 
+def writable_ranking(scores: DataFrame) -> DataFrame:
+    """Scores whose document names a ranking line can carry (no tab, CR or LF)."""
+    return scores.where(~F.col("doc_id").rlike("[\\t\\r\\n]"))
+
+
+def export_ranking_job(
+    spark: SparkSession, score_lines: DataFrame, out_path: str, quarantine_path: str
+) -> DataFrame:
+    """Rank saved scores and write them as one ordered text file of ``score<TAB>doc`` lines.
+
+    Documents whose names hold a tab, CR or LF are refused before ranking, so
+    ``position`` is the line number in the written file. Returns ``position, line``.
+    """
+    scores = import_saved(spark, score_lines, "scores", quarantine_path=quarantine_path)
+    ranked = _checkpointed(ranking_with_positions(writable_ranking(scores.select("doc_id", "score"))))
+    write_ranking_text(ranked, out_path, single_file=True)
+    return ranking_lines(ranked)
+
+
 def ranking_lines(ranked: DataFrame) -> DataFrame:
     """``position, line`` with ``line = score<TAB>doc_id``; names with tab, CR or LF refused."""
-    ok = ~F.col("doc_id").rlike("[\\t\\r\\n]")
-    return ranked.where(ok).select(
+    return writable_ranking(ranked).select(
         "position",
         F.concat(F.col("score").cast("string"), F.lit("\t"), F.col("doc_id")).alias("line"),
     )
