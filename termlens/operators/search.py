@@ -114,6 +114,27 @@ def fold_index(index: DataFrame, key: KeyFn = fold_key) -> DataFrame:
     )
 
 
+def search_folded(folded: DataFrame, words: DataFrame, key: KeyFn = fold_key) -> DataFrame:
+    """``doc_id, score`` from a stored folded index (``term_key, doc_id, weight``).
+
+    The folded keys of the query are a literal ``IN`` list on ``term_key``, which
+    reaches the Parquet scan as a pushed filter: with the table sorted by
+    ``term_key``, files and row groups without those keys are skipped. The join
+    with the query bag then applies repeat counts.
+    """
+    spark = words.sparkSession
+    keys = sorted({r.k for r in words.select(key(F.col("query_term")).alias("k")).distinct().collect()})
+    if not keys:
+        return spark.createDataFrame([], "doc_id string, score double")
+    bag = words.groupBy(key(F.col("query_term")).alias("term_key")).agg(F.count(F.lit(1)).alias("mult"))
+    return (
+        folded.where(F.col("term_key").isin(keys))
+        .join(F.broadcast(bag), "term_key")
+        .groupBy("doc_id")
+        .agg(F.sum(F.col("mult") * F.col("weight")).alias("score"))
+    )
+
+
 def distinct_queries(log: DataFrame) -> DataFrame:
     """One row per ``query_id`` of a query log (repeated log rows are copies)."""
     return log.dropDuplicates(["query_id"])

@@ -126,19 +126,32 @@ def collection_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.collection_stats(jobs.listing_build(files, lines), files, visible_files(files))
 
 
+def write_folded_index(folded: DataFrame, path: str) -> None:
+    """Save a folded index globally sorted by ``term_key``: each file holds a key range."""
+    folded.orderBy("term_key", "doc_id").write.mode("errorifexists").parquet(path)
+
+
 def folded_term_index(spark: SparkSession, folder: str) -> DataFrame:
     """Index keyed by folded term, written as a table laid out by ``term_key``."""
-    folded = S.fold_index(corpus_build(spark, folder).index)
     path = fresh_dir(spark, "folded_term_index")
-    (
-        folded.repartitionByRange("term_key")
-        .sortWithinPartitions("term_key", "doc_id")
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
+    write_folded_index(S.fold_index(corpus_build(spark, folder).index), path)
     return spark.read.parquet(path)
 
 
+def folded_index_search(
+    spark: SparkSession, folder: str, words: Sequence[str] = DEFAULT_WORDS, k: int = 10
+) -> DataFrame:
+    """Ten best documents for ``words`` read from the stored folded index.
+
+    The index is built and stored once; the search reads only the key ranges
+    of its words (the ``term_key`` filter is pushed into the scan).
+    """
+    path = fresh_dir(spark, "folded_term_index")
+    write_folded_index(S.fold_index(corpus_build(spark, folder).index), path)
+    scores = S.search_folded(spark.read.parquet(path), S.query_words(spark, list(words)))
+    return S.top_k(scores, k)
+
+
 # ---------------------------------------------------------------- jobs over files
 
 

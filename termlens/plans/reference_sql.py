@@ -242,4 +242,5 @@ QUERIES.update({
                count(*) FILTER (WHERE occurrence > 1)::BIGINT AS n_repeated
         FROM r GROUP BY layout, part_file""",
     "refresh_index_with_new_files": f"WITH {CORPUS} SELECT term, doc_id, tfidf FROM idx",
+    "folded_index_search": QUERIES["top_k_search"],
 })
