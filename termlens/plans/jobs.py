@@ -196,13 +196,14 @@ def rank_saved_scores_job(
     score_lines: DataFrame,
     out_path: str,
     quarantine_path: str,
-    single_file: bool = True,
+    single_file: bool = False,
 ) -> DataFrame:
     """Order saved scores from highest to lowest; save ``score<TAB>doc`` lines in order.
 
-    With ``single_file`` the ranking is one ordered text file, as downstream
-    readers of a ranking expect; otherwise it is ordered part files whose
-    names follow rank order. Returns ``position, score, doc_id``.
+    The ranking is written as part files, each a contiguous range of ranks,
+    whose names follow rank order: read in name order they are one ordered
+    text. ``single_file`` writes one file instead, through a single task, for
+    rankings known to be small. Returns ``position, score, doc_id``.
     """
     scores = import_saved(spark, score_lines, "scores", quarantine_path=quarantine_path)
     ranked = _checkpointed(ranking_with_positions(scores.select("doc_id", "score")))
@@ -218,14 +219,14 @@ def writable_ranking(scores: DataFrame) -> DataFrame:
 def export_ranking_job(
     spark: SparkSession, score_lines: DataFrame, out_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Rank saved scores and write them as one ordered text file of ``score<TAB>doc`` lines.
+    """Rank saved scores and write them as ordered text of ``score<TAB>doc`` lines.
 
     Documents whose names hold a tab, CR or LF are refused before ranking, so
     ``position`` is the line number in the written file. Returns ``position, line``.
     """
     scores = import_saved(spark, score_lines, "scores", quarantine_path=quarantine_path)
     ranked = _checkpointed(ranking_with_positions(writable_ranking(scores.select("doc_id", "score"))))
-    write_ranking_text(ranked, out_path, single_file=True)
+    write_ranking_text(ranked, out_path)
     return ranking_lines(ranked)
 
 
@@ -237,7 +238,8 @@ def ranking_lines(ranked: DataFrame) -> DataFrame:
     )
 
 
-def write_ranking_text(ranked: DataFrame, out_path: str, single_file: bool = True) -> None:
+def write_ranking_text(ranked: DataFrame, out_path: str, single_file: bool = False) -> None:
+    """Write ``score<TAB>doc`` lines in rank order (see :func:`rank_saved_scores_job`)."""
     lines = ranking_lines(ranked)
     if single_file:
         lines = lines.repartition(1)
@@ -261,7 +263,7 @@ def index_search_rank_job(
     index = spark.read.parquet(index_path)
     scores = search(index, query_words(spark, words))
     ranked = _checkpointed(ranking_with_positions(scores, tie_decimals=TIE_DECIMALS))
-    write_ranking_text(ranked, out_path, single_file=True)
+    write_ranking_text(ranked, out_path)
     return ranked
 
 

@@ -14,7 +14,12 @@ def test_worked_example(spark, scratch_dir):
     ranked = jobs.rank_saved_scores_job(spark, lines, f"{scratch_dir}/out", f"{scratch_dir}/q")
     got = [(r.position, r.score, r.doc_id) for r in ranked.orderBy("position").collect()]
     assert got == [(1, 1.4234, "c"), (2, 1.0987, "a"), (3, 1.065, "d"), (4, 0.898765, "b")]
-    text = [r.value for r in spark.read.text(f"{scratch_dir}/out").collect()]
+    import glob
+
+    text = []
+    for part in sorted(glob.glob(f"{scratch_dir}/out/part-*")):
+        with open(part, encoding="utf-8") as fh:
+            text += fh.read().splitlines()
     assert text == ["1.4234\tc", "1.0987\ta", "1.065\td", "0.898765\tb"]
 
 
@@ -34,3 +39,11 @@ def test_positions_over_many_partitions(spark, scratch_dir):
     got = [(r.position, r.score, r.doc_id) for r in ranked.collect()]
     expected = sorted(((float(r.split("\t")[1]), r.split("\t")[0]) for r in rows), key=lambda t: (-t[0], t[1]))
     assert sorted(got) == [(i + 1, s, d) for i, (s, d) in enumerate(expected)]
+    import glob
+
+    parts = sorted(glob.glob(f"{scratch_dir}/out/part-*"))
+    text = []
+    for part in parts:
+        with open(part, encoding="utf-8") as fh:
+            text += fh.read().splitlines()
+    assert text == [f"{s}\t{d}" for s, d in expected]
