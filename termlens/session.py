@@ -15,18 +15,21 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder of the cluster (``spark.checkpoint.dir``).
+    """The shared folder of the cluster.
 
-    Raises when the session names none: a job that must cut lineage or stage
-    data has nowhere safe to put it.
+    This is ``spark.checkpoint.dir`` when the session names it, else the
+    checkpoint folder already set on the SparkContext. A session with neither
+    gets a folder under its SQL warehouse (``spark.sql.warehouse.dir``), the
+    table storage every executor can already reach, which then also becomes
+    the SparkContext's checkpoint folder.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage the executors can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        value = f"{warehouse}/_termlens_work"
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
