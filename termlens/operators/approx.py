@@ -76,7 +76,7 @@ def query_word_popularity(queries: DataFrame, k: int = 100) -> DataFrame:
     Counts are partial-aggregated per task, so the log's hot query collapses
     before the shuffle; only the top ``k`` leave the final top-k merge.
     """
-    words = queries.where(F.col("words").isNotNull()).select(F.explode("words").alias("w"))
+    words = queries.select(F.explode("words").alias("w")).where(F.col("w").isNotNull())
     counts = words.groupBy(fold_key(F.col("w")).alias("word_key")).agg(
         F.count(F.lit(1)).cast("double").alias("count_est")
     )

@@ -357,7 +357,7 @@ def query_result_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_query_words(spark: SparkSession, folder: str) -> DataFrame:
     queries = _log_queries(spark, folder)
-    occurrences = queries.select("query_id", F.explode("words").alias("word"))
+    occurrences = queries.select("query_id", F.explode("words").alias("word")).where(F.col("word").isNotNull())
     per_word = occurrences.groupBy("word").agg(
         F.count_distinct("query_id").alias("n_queries"), F.count(F.lit(1)).alias("n_occurrences")
     )
