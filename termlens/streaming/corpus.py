@@ -67,7 +67,9 @@ def merge_batch(batch: DataFrame, batch_id: int, state_dir: str, with_index_part
             .select("term", "doc_id", (F.col("a.n") + F.coalesce(F.col("o.n"), F.lit(0))).alias("n"),
                     F.col("o.n").isNull().alias("is_new"))
         ).persist()
-        store.write_batch(merged.select("term", "doc_id", "n"), paths["counts"], batch_id)
+        store.write_merged_batch(
+            merged.select("term", "doc_id", "n"), paths["counts"], batch_id, COUNTS, ["term", "doc_id"], ["n"]
+        )
         if with_index_parts:
             new_pairs = merged.where("is_new").groupBy("term").agg(F.count(F.lit(1)).alias("added"))
             old_df = store.latest(
@@ -77,14 +79,15 @@ def merge_batch(batch: DataFrame, batch_id: int, state_dir: str, with_index_part
             dfs = new_pairs.join(old_df, "term", "left").select(
                 "term", (F.col("added") + F.coalesce(F.col("df"), F.lit(0))).alias("df")
             )
-            store.write_batch(dfs, paths["dfs"], batch_id)
+            store.write_merged_batch(dfs, paths["dfs"], batch_id, DFS, ["term"], ["df"])
             docs = (
                 batch.select(base_name(F.col("path")).alias("doc_id"))
                 .where(~is_hidden(F.col("doc_id")))
                 .distinct()
                 .join(store.read_before(spark, paths["docs"], batch_id, DOCS).select("doc_id"), "doc_id", "left_anti")
+                .withColumn("seen", F.lit(True))
             )
-            store.write_batch(docs, paths["docs"], batch_id)
+            store.write_merged_batch(docs, paths["docs"], batch_id, f"{DOCS}, seen boolean", ["doc_id"], ["seen"])
         merged.unpersist()
     finally:
         batch.unpersist()
@@ -127,9 +130,11 @@ def current_index(spark: SparkSession, state_dir: str) -> DataFrame:
     paths = _paths(state_dir)
     counts = current_counts(spark, state_dir)
     dfs = store.current(spark, paths["dfs"], DFS, ["term"], ["df"])
-    n_docs = spark.read.schema(f"{DOCS}, batch bigint").parquet(paths["docs"]).agg(
-        F.count_distinct("doc_id").cast("bigint")
-    ).scalar()
+    n_docs = (
+        store.current(spark, paths["docs"], f"{DOCS}, seen boolean", ["doc_id"], ["seen"])
+        .agg(F.count(F.lit(1)).cast("bigint"))
+        .scalar()
+    )
     return counts.join(dfs, "term").select(
         "term", "doc_id", ((1 + F.log10(F.col("n"))) * idf_of(F.col("df"), n_docs)).alias("tfidf")
     )
