@@ -1,9 +1,12 @@
 """Cheap estimates of corpus statistics with stated error bounds.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a
-  relative standard deviation of 0.5%, so a 2% error is four standard
-  deviations away. The sketch is merged map-side; nothing but sketches is
-  shuffled.
+* Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``)
+  with ``lgConfigK = 16``: a relative standard error of about 0.4%, so a 2%
+  error is five standard errors away. Sketches are built per task and
+  merged; nothing but sketches is shuffled, and they can be stored and
+  unioned later. (The built-in ``approx_count_distinct`` at this precision
+  carries a 6,144-word aggregation buffer whose generated code alone takes
+  seconds to compile.)
 * Length quantiles use the Greenwald-Khanna summary of
   ``percentile_approx`` with accuracy 10,000: the rank error is at most
   n/10,000, far inside 1% of n.
@@ -26,16 +29,17 @@ from termlens.operators.index import IndexBuild, idf_of, n_docs_value
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_distinct_terms(tokens: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row ``distinct_terms, distinct_pairs`` estimated with HyperLogLog++.
+def approx_distinct_terms(tokens: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """One row ``distinct_terms, distinct_pairs`` estimated with HLL sketches.
 
-    The sketches take 64-bit hashes of the values rather than the strings, which
-    keeps the per-row update cheap; hash collisions are negligible next to the
-    sketch error.
+    Pairs are sketched through a 64-bit hash of (term, document); hash
+    collisions are negligible next to the sketch error.
     """
     return tokens.agg(
-        F.approx_count_distinct(F.xxhash64("term"), rsd).cast("double").alias("distinct_terms"),
-        F.approx_count_distinct(F.xxhash64("term", "doc_id"), rsd).cast("double").alias("distinct_pairs"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_config_k)).cast("double").alias("distinct_terms"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("term", "doc_id"), lg_config_k))
+        .cast("double")
+        .alias("distinct_pairs"),
     )
 
 
