@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termlens.operators.index import IndexBuild, n_docs_value, tfidf
-from termlens.operators.search import TIE_DECIMALS, query_words, rank_documents, search
+from termlens.operators.index import IndexBuild, tfidf
+from termlens.operators.search import TIE_DECIMALS, query_words, search
 from termlens.session import ensure_checkpoint_dir
 from termlens.sources import layouts
 from termlens.sources.corpus import (
@@ -281,6 +281,6 @@ __all__ = [
     "rank_saved_scores_job",
     "index_search_rank_job",
     "ranking_with_positions",
-    "rank_documents",
-    "n_docs_value",
+    "export_ranking_job",
+    "write_ranking_text",
 ]
