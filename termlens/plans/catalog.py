@@ -272,20 +272,40 @@ def _log_queries(spark: SparkSession, folder: str) -> DataFrame:
     return S.distinct_queries(table(spark, folder, "search_log"))
 
 
+# Largest number of distinct folded log words broadcast to every token scan
+# (about 50 MB of keys); beyond it the filter is applied to the counts instead.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
 def _log_folded_index(build: IndexBuild, queries: DataFrame) -> DataFrame:
     """Folded index restricted to the keys of words that occur in the log.
 
-    The distinct folded words of the log are semi-joined to the tokens before
-    counting: exact for every needed term, and the vocabulary no query can
-    reach is never counted or shuffled.
+    The distinct folded words of the log are counted first (a small job over
+    the log). When there are at most :data:`BROADCAST_KEYS_LIMIT` of them they
+    are broadcast and filter the token stream before counting, so the
+    vocabulary no query can reach is never counted or shuffled. Above that
+    size the filter is a shuffled semi-join applied to the counts, which are
+    already collapsed by the map-side partial aggregation. Either way every
+    needed term keeps all its rows, so its ``df`` is exact.
     """
-    log_keys = queries.select(F.explode("words").alias("w")).select(
-        fold_key(F.col("w")).alias("term_key")
-    ).distinct()
-    tokens = build.tokens.withColumn("term_key", fold_key(F.col("term")))
-    kept = tokens.join(log_keys, "term_key", "left_semi").select("doc_id", "term")
+    log_keys = (
+        queries.select(F.explode("words").alias("w"))
+        .select(fold_key(F.col("w")).alias("term_key"))
+        .where(F.col("term_key").isNotNull())
+        .distinct()
+    )
+    n_keys = log_keys.count()
     narrowed = IndexBuild(build.lines, build.n_docs)
-    narrowed.__dict__["tokens"] = kept
+    if n_keys <= BROADCAST_KEYS_LIMIT:
+        tokens = build.tokens.withColumn("term_key", fold_key(F.col("term")))
+        narrowed.__dict__["tokens"] = tokens.join(F.broadcast(log_keys), "term_key", "left_semi").select(
+            "doc_id", "term"
+        )
+    else:
+        counts = build.counts.withColumn("term_key", fold_key(F.col("term")))
+        narrowed.__dict__["counts"] = counts.join(log_keys, "term_key", "left_semi").select(
+            "term", "doc_id", "n"
+        )
     return S.fold_index(narrowed.index)
 
 
@@ -362,13 +382,9 @@ def unmatched_query_words(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("query_id").alias("n_queries"), F.count(F.lit(1)).alias("n_occurrences")
     )
     keyed = per_word.withColumn("term_key", fold_key(F.col("word")))
-    wanted = keyed.select("term_key").distinct()
-    build = corpus_build(spark, folder)
-    present = (
-        build.tokens.select(fold_key(F.col("term")).alias("term_key"))
-        .join(wanted, "term_key", "left_semi")
-        .distinct()
-    )
+    # the corpus vocabulary (distinct terms, aggregated map-side) folded to keys
+    vocabulary = corpus_build(spark, folder).document_frequency
+    present = vocabulary.select(fold_key(F.col("term")).alias("term_key")).distinct()
     return keyed.join(present, "term_key", "left_anti").select("word", "n_queries", "n_occurrences")
 
 

@@ -52,3 +52,20 @@ def test_hot_document_and_term(spark, skew_settings):
         want = (1 + math.log10(n)) * math.log10(1 + n_docs / dfs[term])
         assert index[(term, doc)] == pytest.approx(want)
     assert tokenize(build.lines).count() == sum(counts.values())
+
+
+def test_log_index_is_the_same_above_the_broadcast_limit(spark, data_dir, monkeypatch):
+    import os
+
+    from termlens.plans import catalog
+
+    folder = os.path.join(data_dir, "sf0.001")
+    queries = catalog._log_queries(spark, folder)
+    build = catalog.corpus_build(spark, folder)
+    small = catalog._log_folded_index(build, queries)
+    monkeypatch.setattr(catalog, "BROADCAST_KEYS_LIMIT", 0)
+    large = catalog._log_folded_index(catalog.corpus_build(spark, folder), queries)
+    cols = ["term_key", "doc_id", "weight", "n_variants"]
+    rows = lambda df: sorted((r.term_key, r.doc_id, round(r.weight, 9), r.n_variants) for r in df.select(*cols).collect())
+    assert rows(small) == rows(large)
+    assert len(rows(small)) > 0
