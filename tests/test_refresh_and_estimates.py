@@ -73,3 +73,17 @@ def test_query_word_popularity_is_exact_top(spark, folder):
     kth = sorted(counts.values(), reverse=True)[min(99, len(counts) - 1)]
     listed = {r.word_key for r in got}
     assert all(w in listed for w, c in counts.items() if c > kth)
+
+
+def test_top_terms_by_df_estimate_bound(spark, folder):
+    build = catalog.corpus_build(spark, folder)
+    n_docs = build.n_docs.collect()[0].n_docs
+    exact = {r.term: r.df for r in build.document_frequency.collect()}
+    got = {r.term: r.df_est for r in approx.top_terms_by_df_estimate(build).collect()}
+    assert len(got) == min(100, len(exact))
+    kth = sorted(exact.values(), reverse=True)[min(99, len(exact) - 1)]
+    for term, df in exact.items():
+        if df > kth + 0.001 * n_docs:
+            assert term in got
+    for term, est in got.items():
+        assert abs(est - exact[term]) <= 0.001 * n_docs
