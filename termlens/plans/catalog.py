@@ -57,26 +57,32 @@ def _folded_keys_filter(words: Sequence[str]):
 
 
 def read_corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Document lines of the listing: each raw line of a visible file, split again at CR/LF, tagged with its base name."""
     return listing_lines(*corpus(spark, folder))
 
 
 def tokenize_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per term occurrence of the file corpus (case and punctuation kept)."""
     return tokenize(read_corpus_lines(spark, folder))
 
 
 def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of documents of the file corpus: distinct visible base names, empty files included."""
     return listing_corpus_size(table(spark, folder, "corpus_files"))
 
 
 def term_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """One posting list per term: the documents holding it with their TF, sorted by document."""
     return postings(corpus_build(spark, folder).tf).select("term", "df", "postings")
 
 
 def document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents containing each term (case-sensitive)."""
     return corpus_build(spark, folder).document_frequency
 
 
 def inverse_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed IDF of each term, log10(1 + n_docs / df)."""
     b = corpus_build(spark, folder)
     return b.document_frequency.select(
         "term", idf_of(F.col("df"), n_docs_value(b.n_docs)).alias("idf")
@@ -84,44 +90,54 @@ def inverse_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_with_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """The index with n, df, n_docs, tf and idf behind every weight, for auditing scores."""
     return corpus_build(spark, folder).statistics
 
 
 def vocabulary_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per term: document frequency, total occurrences and IDF."""
     return corpus_build(spark, folder).vocabulary
 
 
 def top_terms_by_df(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred terms found in the most documents."""
     return stats.top_terms_by_df(corpus_build(spark, folder))
 
 
 def top_terms_by_occurrences(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred terms with the most occurrences."""
     return stats.top_terms_by_occurrences(corpus_build(spark, folder))
 
 
 def document_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-weighted terms of each document."""
     return stats.document_keywords(corpus_build(spark, folder).index)
 
 
 def case_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms that differ only in case: search adds them, indexing weighs them apart."""
     return stats.case_variant_groups(corpus_build(spark, folder))
 
 
 def document_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, empty ones included: files, bytes, lines, tokens, terms, largest count, weight sum."""
     files, lines = corpus(spark, folder)
     return stats.document_stats(jobs.listing_build(files, lines), visible_files(files))
 
 
 def empty_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that count toward the corpus size but hold no term."""
     files, lines = corpus(spark, folder)
     return stats.empty_documents(jobs.listing_build(files, lines), visible_files(files))
 
 
 def shared_base_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents formed by merging several files with the same base name."""
     return stats.shared_base_names(visible_files(table(spark, folder, "corpus_files")))
 
 
 def collection_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """One summary row of the file corpus and its index."""
     files, lines = corpus(spark, folder)
     return stats.collection_stats(jobs.listing_build(files, lines), files, visible_files(files))
 
@@ -156,34 +172,41 @@ def folded_index_search(
 
 
 def count_terms_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each term in each document and save the count layout; returns the counts."""
     return jobs.count_terms_job(corpus_build(spark, folder), fresh_dir(spark, "counts"))
 
 
 def term_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-scaled term frequency of each term in each document, saved in the TF layout."""
     return jobs.term_frequency_job(corpus_build(spark, folder), fresh_dir(spark, "tf"))
 
 
 def build_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF index of the file corpus, saved in the index layout; returns the index."""
     return jobs.build_index_job(corpus_build(spark, folder), fresh_dir(spark, "index"))
 
 
 def export_index_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus index written as index-layout text lines; returns the written lines."""
     out = fresh_dir(spark, "index-text")
     jobs.build_index_job(corpus_build(spark, folder), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
 def export_counts_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The count table written as count-layout text lines; returns the written lines."""
     out = fresh_dir(spark, "counts-text")
     jobs.count_terms_job(corpus_build(spark, folder), out)
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
 def documents_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """TF-IDF index of the document table (one document per row), saved as a Parquet table."""
     return jobs.documents_index_job(table(spark, folder, "documents"), fresh_dir(spark, "documents-index"))
 
 
 def documents_vocabulary_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per term of the document table: document frequency, occurrences and IDF."""
     return documents_build(spark, folder).vocabulary
 
 
@@ -207,6 +230,7 @@ def _restricted_search(build: IndexBuild, words: Sequence[str]) -> DataFrame:
 def documents_ranked_search(
     spark: SparkSession, folder: str, words: Sequence[str] = DOCUMENT_WORDS
 ) -> DataFrame:
+    """All documents of the document table matching ``words``, best first."""
     scores = _restricted_search(documents_build(spark, folder), list(words))
     return S.rank_documents(scores)
 
@@ -214,18 +238,21 @@ def documents_ranked_search(
 def documents_top_k_search(
     spark: SparkSession, folder: str, words: Sequence[str] = DOCUMENT_WORDS, k: int = 10
 ) -> DataFrame:
+    """The ``k`` best documents of the document table for ``words``."""
     return S.top_k(_restricted_search(documents_build(spark, folder), list(words)), k)
 
 
 def top_k_search(
     spark: SparkSession, folder: str, words: Sequence[str] = DEFAULT_WORDS, k: int = 10
 ) -> DataFrame:
+    """The ``k`` best documents of the file corpus for ``words``."""
     return S.top_k(_restricted_search(corpus_build(spark, folder), list(words)), k)
 
 
 def match_query_terms(
     spark: SparkSession, folder: str, words: Sequence[str] = DEFAULT_WORDS
 ) -> DataFrame:
+    """Every (word occurrence, index row) pair whose term equals the word ignoring case."""
     build = corpus_build(spark, folder).restricted_to_terms(_folded_keys_filter(words))
     return S.match_terms(build.index, S.query_words(spark, list(words)))
 
@@ -233,6 +260,7 @@ def match_query_terms(
 def score_breakdown(
     spark: SparkSession, folder: str, words: Sequence[str] = DEFAULT_WORDS
 ) -> DataFrame:
+    """Each query word's contribution to each matching document's score."""
     build = corpus_build(spark, folder).restricted_to_terms(_folded_keys_filter(words))
     return S.score_breakdown(build.index, S.query_words(spark, list(words)))
 
@@ -256,6 +284,7 @@ def search_java_case_rules(
 def index_search_rank_job(
     spark: SparkSession, folder: str, words: Sequence[str] = DEFAULT_WORDS
 ) -> DataFrame:
+    """Build and keep the index, score the documents for ``words``, save the ranking; returns it."""
     ranked = jobs.index_search_rank_job(
         corpus_build(spark, folder),
         list(words),
@@ -314,6 +343,7 @@ def _batch(build: IndexBuild, queries: DataFrame, k: int = 10) -> DataFrame:
 
 
 def batch_search_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents of every logged query, saved as a table."""
     queries = _log_queries(spark, folder)
     result = _batch(corpus_build(spark, folder), queries)
     path = fresh_dir(spark, "batch-search")
@@ -322,11 +352,13 @@ def batch_search_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_batch_search_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents of the document table for every logged query."""
     queries = _log_queries(spark, folder)
     return _batch(documents_build(spark, folder), queries)
 
 
 def batch_search_saved_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents of every logged query against the imported saved index."""
     queries = _log_queries(spark, folder)
     saved = jobs.import_saved(spark, table(spark, folder, "saved_index"), "index")
     folded = S.fold_index(saved.select("term", "doc_id", "tfidf"))
@@ -346,6 +378,7 @@ def _per_query_matches(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
 
 def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged queries that match nothing, with the reason (null, empty, no_match)."""
     queries, matched = _per_query_matches(spark, folder)
     reason = (
         F.when(F.col("words").isNull(), F.lit("null"))
@@ -358,6 +391,7 @@ def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_result_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per logged query: its length, matching documents, best score and log rows."""
     log = table(spark, folder, "search_log")
     queries, matched = _per_query_matches(spark, folder)
     log_rows = log.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_log_rows"))
@@ -376,6 +410,7 @@ def query_result_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_query_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged words equal to no indexed term ignoring case, with their query and occurrence counts."""
     queries = _log_queries(spark, folder)
     occurrences = queries.select("query_id", F.explode("words").alias("word")).where(F.col("word").isNotNull())
     per_word = occurrences.groupBy("word").agg(
@@ -392,6 +427,7 @@ def unmatched_query_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_saved_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the valid lines of a saved index; saves them and quarantines corrupt lines."""
     return jobs.import_saved(
         spark,
         table(spark, folder, "saved_index"),
@@ -402,6 +438,7 @@ def import_saved_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_saved_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-empty lines of a saved index that do not parse, with file and line number."""
     parsed = layouts.parse_layout(table(spark, folder, "saved_index"), "index")
     path = fresh_dir(spark, "saved-index-quarantine")
     layouts.corrupt_records(parsed).write.mode("errorifexists").parquet(path)
@@ -409,6 +446,7 @@ def quarantine_saved_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_saved_tf(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the valid lines of a saved TF table; corrupt lines are quarantined."""
     return jobs.import_saved(
         spark,
         table(spark, folder, "saved_tf"),
@@ -418,10 +456,12 @@ def import_saved_tf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_saved_tf(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-empty lines of a saved TF table that do not parse."""
     return layouts.corrupt_records(layouts.parse_layout(table(spark, folder, "saved_tf"), "tf"))
 
 
 def import_saved_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the valid lines of saved scores; corrupt lines are quarantined."""
     return jobs.import_saved(
         spark,
         table(spark, folder, "saved_scores"),
@@ -485,6 +525,7 @@ def resume_index_from_tf(spark: SparkSession, folder: str, n_docs: int | None =
 def search_saved_index_job(
     spark: SparkSession, folder: str, words: Sequence[str] = ("he", "Ge", "GE", "ga", "#")
 ) -> DataFrame:
+    """Score the documents of a saved index for ``words`` and save ``doc<TAB>score`` lines."""
     return jobs.search_saved_index_job(
         spark,
         table(spark, folder, "saved_index"),
@@ -495,6 +536,7 @@ def search_saved_index_job(
 
 
 def rank_saved_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved scores from highest to lowest, saved as ordered ``score<TAB>doc`` lines."""
     ranked = jobs.rank_saved_scores_job(
         spark,
         table(spark, folder, "saved_scores"),
@@ -505,6 +547,7 @@ def rank_saved_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_ranking_text(spark: SparkSession, folder: str) -> DataFrame:
+    """A ranking of saved scores as ordered text lines with their 1-based positions."""
     return jobs.export_ranking_job(
         spark,
         table(spark, folder, "saved_scores"),
@@ -517,12 +560,14 @@ def export_ranking_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of the number of distinct terms and of distinct (term, document) pairs."""
     from termlens.operators import approx
 
     return approx.approx_distinct_terms(corpus_build(spark, folder).tokens)
 
 
 def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of document length in term occurrences."""
     from termlens.operators import approx
 
     files = table(spark, folder, "corpus_files")
@@ -531,18 +576,21 @@ def approx_doc_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Document frequency and IDF of every term within the stated error bound."""
     from termlens.operators import approx
 
     return approx.document_frequency_estimate(corpus_build(spark, folder))
 
 
 def approx_top_terms_by_df(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred terms in the most documents, with their document frequency."""
     from termlens.operators import approx
 
     return approx.top_terms_by_df_estimate(corpus_build(spark, folder))
 
 
 def approx_query_word_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most frequent folded words of the query log."""
     from termlens.operators import approx
 
     return approx.query_word_popularity(_log_queries(spark, folder))
