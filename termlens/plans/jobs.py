@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termlens.operators.index import IndexBuild, tfidf
 from termlens.operators.search import TIE_DECIMALS, query_words, search
-from termlens.session import ensure_checkpoint_dir
+from termlens.session import fresh_dir
 from termlens.sources import layouts
 from termlens.sources.corpus import (
     listing_corpus_size,
@@ -39,8 +39,15 @@ def table_build(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written once as a Parquet table in the shared folder and read back.
+
+    This cuts the lineage like a checkpoint, but stores compressed columns, so
+    the outputs that read it again scan only the columns they need.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _write_with_rejects(
