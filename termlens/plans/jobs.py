@@ -1,9 +1,9 @@
 """Batch jobs that read a corpus or saved files and write their results.
 
 Every job takes its output paths as arguments and refuses a path that already
-exists. A result that feeds several outputs is checkpointed once to the shared
-folder (``spark.checkpoint.dir``), which both avoids recomputing it and cuts the
-lineage so a lost executor does not replay the whole job.
+exists. A result that feeds several outputs is written once as a Parquet table
+in the shared folder (``spark.checkpoint.dir``), which both avoids recomputing
+it and cuts the lineage so a lost executor does not replay the whole job.
 """
 
 from __future__ import annotations
