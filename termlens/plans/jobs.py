@@ -107,6 +107,7 @@ def import_saved(
     layout: str,
     table_path: str | None = None,
     quarantine_path: str | None = None,
+    mode: str = "permissive",
 ) -> DataFrame:
     """Typed rows of the valid lines of a saved layout, repeats kept.
 
@@ -114,10 +115,17 @@ def import_saved(
     :func:`termlens.sources.layouts.read_text_lines`). Corrupt lines go to
     ``quarantine_path`` with their file and line number; empty lines are
     skipped. With ``table_path`` the typed rows are also saved as Parquet.
+    With ``mode="failfast"`` any corrupt line raises instead, naming the first.
     """
     value = {"index": "tfidf", "tf": "tf", "counts": "n", "scores": "score"}[layout]
     keys = ["doc_id", value] if layout == "scores" else ["term", "doc_id", value]
     parsed = layouts.parse_layout(lines, layout)
+    if mode == "failfast":
+        bad = layouts.corrupt_records(parsed).limit(1).collect()
+        if bad:
+            raise ValueError(f"corrupt {layout} line {bad[0].part_file}:{bad[0].line_no}: {bad[0].line!r}")
+    elif mode != "permissive":
+        raise ValueError(f"unknown mode {mode!r}")
     if table_path is None and quarantine_path is None:
         return layouts.valid_records(parsed, ["part_file", "line_no", *keys])
     parsed = _checkpointed(parsed)

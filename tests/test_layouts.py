@@ -84,3 +84,14 @@ def test_count_layout_writes_integers(spark):
     assert lines.collect()[0].line == "red&#&#&a.txt\t3"
     back = layouts.parse_layout(_lines(spark, ["red&#&#&a.txt\t3"]), "counts").collect()[0]
     assert (back.term, back.doc_id, back.n) == ("red", "a.txt", 3)
+
+
+def test_failfast_mode_raises_on_corrupt_lines(spark):
+    from termlens.plans import jobs
+
+    good = _lines(spark, ["fox#####a.txt\t0.5", ""])
+    assert jobs.import_saved(spark, good, "index", mode="failfast").count() == 1
+    bad = _lines(spark, ["fox#####a.txt\t0.5", "fox#####a.txt\toops"])
+    with pytest.raises(ValueError, match="oops"):
+        jobs.import_saved(spark, bad, "index", mode="failfast")
+    assert jobs.import_saved(spark, bad, "index").count() == 1
