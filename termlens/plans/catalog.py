@@ -378,16 +378,25 @@ def _per_query_matches(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
 
 
 def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
-    """Logged queries that match nothing, with the reason (null, empty, no_match)."""
-    queries, matched = _per_query_matches(spark, folder)
+    """Logged queries that match nothing, with the reason (null, empty, no_match).
+
+    A query matches some document exactly when one of its folded words is the
+    folded form of some indexed term, so no scoring is needed: the distinct
+    folded words of the log are joined to the folded vocabulary (one row per
+    key, aggregated map-side).
+    """
+    queries = _log_queries(spark, folder)
+    bags = S.query_bags(queries)
+    vocabulary = corpus_build(spark, folder).document_frequency
+    keys = vocabulary.select(fold_key(F.col("term")).alias("term_key")).distinct()
+    matched_bags = S.bag_words(bags).join(keys, "term_key", "left_semi").select("bag_id").distinct()
+    matched = bags.join(matched_bags, "bag_id", "left_semi").select("query_id")
     reason = (
         F.when(F.col("words").isNull(), F.lit("null"))
         .when(F.size("words") == 0, F.lit("empty"))
         .otherwise(F.lit("no_match"))
     )
-    return queries.join(matched.select("query_id"), "query_id", "left_anti").select(
-        "query_id", "asked_at", reason.alias("reason")
-    )
+    return queries.join(matched, "query_id", "left_anti").select("query_id", "asked_at", reason.alias("reason"))
 
 
 def query_result_counts(spark: SparkSession, folder: str) -> DataFrame:
