@@ -33,14 +33,6 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``spark.checkpoint.dir`` the checkpoint folder of the SparkContext too."""
-    path = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

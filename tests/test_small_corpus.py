@@ -60,8 +60,8 @@ def test_counts_sum_to_tokens(build):
 
 @pytest.mark.parametrize("words,expected", RANKINGS)
 def test_rankings(spark, build, words, expected):
-    scores = S.search(build.index, S.query_words(spark, words))
-    got = [(r.doc_id, r.score) for r in S.rank_documents(scores).collect()]
+    ranked = S.ranked_search(build.index, S.query_words(spark, words))
+    got = [(r.doc_id, r.score) for r in ranked.collect()]
     assert [d for d, _ in got] == [d for d, _ in expected]
     for (_, s), (_, e) in zip(got, expected):
         assert s == pytest.approx(e, abs=1e-6)
