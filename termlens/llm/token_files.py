@@ -83,7 +83,7 @@ class WordEncoder:
     about ``MEMORY`` of them.
     """
 
-    MEMORY = 1 << 19
+    MEMORY = 1 << 20
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
