@@ -43,10 +43,16 @@ def _symbols(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _split(groups: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort by group, then key: the order, and the finer groups that result."""
     order = np.argsort(keys)
-    order = order[np.argsort(groups[order], kind="stable")]
-    new = np.ones(len(order), bool)
-    new[1:] = (groups[order[1:]] != groups[order[:-1]]) | (keys[order[1:]] != keys[order[:-1]])
-    return order, np.cumsum(new) - 1
+    groups = groups[order]
+    if len(groups) and groups.max():
+        ranks = keys[order]
+        ranks = np.cumsum(np.append(False, ranks[1:] != ranks[:-1]))
+        both = groups * (ranks[-1] + 1) + ranks
+        again = np.argsort(both)
+        order, both = order[again], both[again]
+    else:
+        both = keys[order]
+    return order, np.cumsum(np.append(False, both[1:] != both[:-1])[: len(both)])
 
 
 def _shared(suffixes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +62,24 @@ def _shared(suffixes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.nd
     return suffixes[more], (np.cumsum(sizes > 1) - 1)[groups[more]]
 
 
+def _hash_repeats(parts: list[np.ndarray]) -> np.ndarray:
+    """The numbers, in order, of the strings whose hash another one has.
+
+    A string is given by its parts. Most strings of a corpus occur once, and
+    this finds them by sorting plain numbers: hash bits above, place below.
+    """
+    mixed = np.zeros(len(parts[0]), np.uint64)
+    for part in parts:
+        mixed = (mixed ^ part) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    place_bits = np.uint64(len(mixed).bit_length())
+    mixed = np.sort((mixed << place_bits) | np.arange(len(mixed), dtype=np.uint64))
+    same = np.zeros(len(mixed) + 1, bool)
+    same[1:-1] = (mixed[1:] >> place_bits) == (mixed[:-1] >> place_bits)
+    repeats = mixed[same[1:] | same[:-1]] & np.uint64((1 << int(place_bits)) - 1)
+    return np.sort(repeats).astype(np.int64)
+
+
 def equal_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """``(suffixes, groups)`` of those that share their first ``depth`` bytes with another.
 
@@ -68,6 +92,7 @@ def equal_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[
         eights >>= np.uint64(8 * (8 - depth))
     steps = [*range(0, last, 8), last]  # the last eight bytes may overlap those before
 
+    suffixes = suffixes[_hash_repeats([eights[suffixes + step] for step in steps])]
     groups = np.zeros(len(suffixes), np.int64)
     for step in [s for s in steps if s < SHALLOW]:
         order, groups = _split(groups, eights[suffixes + step])
@@ -77,7 +102,7 @@ def equal_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[
         if not len(suffixes):
             break
         keys = eights[suffixes + step]
-        head = np.searchsorted(groups, np.arange(groups[-1] + 1))
+        head = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
         differs = keys != keys[head][groups]
         branches = np.zeros(len(head), bool)
         branches[groups[differs]] = True
@@ -100,7 +125,7 @@ def string_spans(docs: DataFrame, size: int) -> DataFrame:
         if len(suffixes):
             window = np.searchsorted(places, suffixes)
             doc = runs.doc[run[window]]
-            earliest = np.minimum.reduceat(doc, np.searchsorted(groups, np.arange(groups[-1] + 1)))
+            earliest = np.minimum.reduceat(doc, np.flatnonzero(np.append(True, groups[1:] != groups[:-1])))
             repeated[window] = doc > earliest[groups]
         return window_spans(runs, np.arange(len(runs.windows)), repeated, size)
 
