@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.llm.words import folded, slice_hashes, text_slices, word_bounds
+from termlens.llm.words import letters, slice_hashes, text_slices, word_bounds
 
 THRESHOLD = 0.3
 
@@ -52,10 +52,8 @@ def word_slots(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     The first column is for the whole word, the others for its beginnings.
     Words are cut at ASCII punctuation too, and A-Z counts as a-z.
     """
-    letter = np.ones(256, bool)
-    letter[:128] = [chr(c).isalnum() for c in range(128)]
     for _, _, data, bounds in text_slices(texts):
-        data = np.where(letter[data], folded(data), np.uint8(32))
+        data = letters(data)
         starts, ends, first = word_bounds(data, bounds)
         hashes = [slice_hashes(data, starts, ends), *(slice_hashes(data, starts, np.minimum(starts + n, ends)) * np.uint64(2 * n + 1) for n in STEM_BYTES)]
         yield (np.stack(hashes, axis=1) >> np.uint64(64 - SLOT_BITS)).astype(np.int64), first

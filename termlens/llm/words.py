@@ -102,6 +102,15 @@ def folded(data: np.ndarray) -> np.ndarray:
     return data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
 
 
+_LETTERS = np.ones(256, bool)
+_LETTERS[:128] = [chr(c).isalnum() for c in range(128)]
+
+
+def letters(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case and ASCII punctuation turned into spaces."""
+    return np.where(_LETTERS[data], folded(data), np.uint8(32))
+
+
 def shingles(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``n`` words, and per text the number of its first one.
 
