@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from termlens.llm.windows import SPANS, Segments, covered, repeated_spans, window_spans, with_spans
 from termlens.llm.words import mix, text_slices
 
-#: The minimiser of a string is the smallest hash among its runs of eight bytes.
-MINIMISER_BYTES = 8
+#: The minimiser of a string is the smallest hash among its runs of so many bytes, eight at most.
+MINIMISER_BYTES = 6
 
 #: Depth in bytes of the multikey sort.
 SHALLOW = 16
@@ -37,7 +37,7 @@ def _eights(data: np.ndarray) -> np.ndarray:
 def _symbols(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
     """Bytes as symbols."""
     at = np.arange(len(data) + 1)
-    return mix(_eights(data)), bounds, at[:-1], at[1:], data.tobytes()
+    return mix(_eights(data) >> np.uint64(64 - 8 * MINIMISER_BYTES)), bounds, at[:-1], at[1:], data.tobytes()
 
 
 def _split(groups: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +65,7 @@ def _shared(suffixes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.nd
 def _hash_repeats(parts: list[np.ndarray]) -> np.ndarray:
     """The numbers, in order, of the strings whose hash another one has.
 
-    A string is given by its parts. Most strings of a corpus occur once, and
+    A string is given by some of its parts. Most strings of a corpus occur once, and
     this finds them by sorting plain numbers: hash bits above, place below.
     """
     mixed = np.zeros(len(parts[0]), np.uint64)
@@ -92,7 +92,7 @@ def equal_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[
         eights >>= np.uint64(8 * (8 - depth))
     steps = [*range(0, last, 8), last]  # the last eight bytes may overlap those before
 
-    suffixes = suffixes[_hash_repeats([eights[suffixes + step] for step in steps])]
+    suffixes = suffixes[_hash_repeats([eights[suffixes + step] for step in {steps[0], steps[len(steps) // 2], last}])]
     groups = np.zeros(len(suffixes), np.int64)
     for step in [s for s in steps if s < SHALLOW]:
         order, groups = _split(groups, eights[suffixes + step])

@@ -12,8 +12,8 @@ repeats within a slice of input is sent once: its later occurrences are known
 to be repeats there and then, so a passage that fills the corpus does not fill
 its bucket.
 
-A document is known by its ``doc_id`` and a hash of its text. Rows that agree in
-both are one document. A missing ``doc_id`` sorts before all others.
+A document is known by its ``doc_id`` and, should an id repeat, a 16-bit hash of its
+text. Rows that agree in both are one document. A missing ``doc_id`` sorts before all others.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ KEY, SPANS = ("_window_doc", "_window_tie"), "_window_spans"
 #: Text bytes for which one bucket is made.
 BUCKET_BYTES = 3 << 20
 
+#: Packed strings are most of what is shuffled, so they are worth some effort.
+LEVEL = 5
+
 PACKED_SCHEMA = "bucket int, n int, size int, packed binary"
 SPAN_SCHEMA = "doc_id long, tie long, begin int, end int"
 
@@ -55,15 +58,16 @@ class Segments:
     text: bytes
 
     def pack(self) -> tuple[int, int, bytes]:
-        raw = b"".join([self.doc.tobytes(), self.tie.tobytes(), self.begin.astype(np.int32).tobytes(), self.windows.astype(np.int32).tobytes(), self.text])
-        return len(self.doc), len(raw), pa.compress(raw, codec="zstd", asbytes=True)
+        """Number of runs, unpacked size and packed bytes. Numbers lie byte by byte, documents as differences, which pack well."""
+        numbers = np.stack([np.diff(self.doc, prepend=0), self.tie, self.begin, self.windows]).astype(np.int64)
+        raw = numbers.view(np.uint8).reshape(4, -1, 8).transpose(0, 2, 1).tobytes() + self.text
+        return len(self.doc), len(raw), pa.Codec("zstd", compression_level=LEVEL).compress(raw, asbytes=True)
 
     @classmethod
     def unpack(cls, n: int, size: int, packed: bytes) -> Segments:
         raw = pa.decompress(packed, size, codec="zstd", asbytes=True)
-        doc, tie = np.frombuffer(raw, np.int64, 2 * n).reshape(2, n)
-        begin, windows = np.frombuffer(raw, np.int32, 2 * n, 16 * n).reshape(2, n).astype(np.int64)
-        return cls(doc, tie, begin, windows, raw[24 * n :])
+        numbers = np.frombuffer(raw, np.uint8, 32 * n).reshape(4, 8, n).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
+        return cls(np.cumsum(numbers[0]), *numbers[1:], raw[32 * n :])
 
     def order(self) -> np.ndarray:
         """The runs by document, then by place."""
@@ -110,7 +114,7 @@ Symbols = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.nd
 
 def keyed(docs: DataFrame) -> DataFrame:
     """``docs`` with the key of its documents: ``_window_doc, _window_tie``."""
-    return docs.withColumns({KEY[0]: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), KEY[1]: F.xxhash64(F.coalesce("text", F.lit("")))})
+    return docs.withColumns({KEY[0]: F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), KEY[1]: F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1 << 16))})
 
 
 def repeated_spans(docs: DataFrame, symbols: Symbols, size: int, width: int, glue: bytes, within: bool, find: Callable[[list[Segments]], pa.RecordBatch]) -> DataFrame:
