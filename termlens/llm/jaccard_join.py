@@ -66,7 +66,7 @@ def beginning(size: int | np.ndarray, percent: int) -> tuple[int | np.ndarray, i
     each. ``k`` grows with the size, so the smaller partner's counts.
     """
     def shared(m):
-        return np.maximum(1, (100 - percent) * m // 80)
+        return np.maximum(1, (100 - percent) * m // 125)
 
     sent = np.minimum(size, size - least_overlap(size, percent) + shared(size))
     return sent, np.maximum(1, sent - shared(least_overlap(size, percent)) + 1)
