@@ -93,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20) -> DataFrame:
                 lengths = ends[keep] - starts[keep] + np.append(text[1:] == text[:-1], False)[: len(keep)]
                 at = np.cumsum(lengths) - lengths
                 take = np.repeat(starts[keep] - at, lengths) + np.arange(lengths.sum())
-                out = data[np.minimum(take, len(data) - 1)] if len(take) else data[:0]
+                out = data[take % max(len(data), 1)] if len(take) else np.empty(0, np.uint8)
                 out[(at + lengths - 1)[lengths > ends[keep] - starts[keep]]] = 32
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(text, lengths, high - low))]).astype(np.int32)
                 kept = pa.StringArray.from_buffers(high - low, pa.py_buffer(offsets), pa.py_buffer(out))
