@@ -49,8 +49,8 @@ def documents_build(spark: SparkSession, folder: str) -> IndexBuild:
 
 
 def _folded_keys_filter(words: Sequence[str]):
-    keys = sorted({w.lower() for w in words})
-    return fold_key(F.col("term")).isin(keys)
+    # Words are folded by the same expression as terms, since rules for case differ between runtimes.
+    return fold_key(F.col("term")).isin([fold_key(F.lit(w)) for w in sorted(set(words))])
 
 
 # ---------------------------------------------------------------- corpus steps
@@ -222,7 +222,7 @@ def _restricted_search(build: IndexBuild, words: Sequence[str]) -> DataFrame:
     """
     spark = build.lines.sparkSession
     if not words:
-        return spark.createDataFrame([], "doc_id string, score double")
+        return build.lines.where(F.lit(False)).select("doc_id", F.lit(0.0).alias("score"))
     narrowed = build.restricted_to_terms(_folded_keys_filter(words))
     return S.search(narrowed.index, S.query_words(spark, words))
 
@@ -291,7 +291,7 @@ def index_search_rank_job(
         fresh_dir(spark, "search-index"),
         fresh_dir(spark, "search-ranking"),
     )
-    return ranked.select("score", "doc_id")
+    return ranked.orderBy("position").select("score", "doc_id")
 
 
 # ---------------------------------------------------------------- the query log
@@ -301,21 +301,12 @@ def _log_queries(spark: SparkSession, folder: str) -> DataFrame:
     return S.distinct_queries(table(spark, folder, "search_log"))
 
 
-# Largest number of distinct folded log words broadcast to every token scan
-# (about 50 MB of keys); beyond it the filter is applied to the counts instead.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
 def _log_folded_index(build: IndexBuild, queries: DataFrame) -> DataFrame:
     """Folded index restricted to the keys of words that occur in the log.
 
-    The distinct folded words of the log are counted first (a small job over
-    the log). When there are at most :data:`BROADCAST_KEYS_LIMIT` of them they
-    are broadcast and filter the token stream before counting, so the
-    vocabulary no query can reach is never counted or shuffled. Above that
-    size the filter is a shuffled semi-join applied to the counts, which are
-    already collapsed by the map-side partial aggregation. Either way every
-    needed term keeps all its rows, so its ``df`` is exact.
+    The filter is a semi-join on the counts, which the map-side partial
+    aggregation has already collapsed. Every needed term keeps all its rows, so
+    its ``df`` is exact.
     """
     log_keys = (
         queries.select(F.explode("words").alias("w"))
@@ -323,18 +314,9 @@ def _log_folded_index(build: IndexBuild, queries: DataFrame) -> DataFrame:
         .where(F.col("term_key").isNotNull())
         .distinct()
     )
-    n_keys = log_keys.count()
     narrowed = IndexBuild(build.lines, build.n_docs)
-    if n_keys <= BROADCAST_KEYS_LIMIT:
-        tokens = build.tokens.withColumn("term_key", fold_key(F.col("term")))
-        narrowed.__dict__["tokens"] = tokens.join(F.broadcast(log_keys), "term_key", "left_semi").select(
-            "doc_id", "term"
-        )
-    else:
-        counts = build.counts.withColumn("term_key", fold_key(F.col("term")))
-        narrowed.__dict__["counts"] = counts.join(log_keys, "term_key", "left_semi").select(
-            "term", "doc_id", "n"
-        )
+    counts = build.counts.withColumn("term_key", fold_key(F.col("term")))
+    narrowed.__dict__["counts"] = counts.join(log_keys, "term_key", "left_semi").select("term", "doc_id", "n")
     return S.fold_index(narrowed.index)
 
 
@@ -516,16 +498,13 @@ def saved_layout_validation_report(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-def resume_index_from_tf(spark: SparkSession, folder: str, n_docs: int | None = None) -> DataFrame:
-    """Finish an index from the saved TF table.
+def resume_index_from_tf(spark: SparkSession, folder: str, n_docs: int | DataFrame) -> DataFrame:
+    """Finish an index from the saved TF table of a run over ``n_docs`` files.
 
-    ``n_docs`` defaults to the number of distinct documents among the valid
-    postings, the smallest file count the interrupted run can have had.
+    Only that run knows how many files it read, since files without terms leave
+    no trace in the table.
     """
     lines = table(spark, folder, "saved_tf")
-    if n_docs is None:
-        valid = jobs.import_saved(spark, lines, "tf")
-        n_docs = valid.agg(F.count_distinct("doc_id").cast("bigint").alias("n_docs"))
     return jobs.resume_index_from_tf(
         spark, lines, n_docs, fresh_dir(spark, "resumed-index"), fresh_dir(spark, "resumed-quarantine")
     ).select("term", "doc_id", "tfidf")
@@ -552,7 +531,7 @@ def rank_saved_scores_job(spark: SparkSession, folder: str) -> DataFrame:
         fresh_dir(spark, "ranking"),
         fresh_dir(spark, "ranking-quarantine"),
     )
-    return ranked.select("score", "doc_id")
+    return ranked.orderBy("position").select("score", "doc_id")
 
 
 def export_ranking_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -616,7 +595,7 @@ def refresh_index_with_new_files(spark: SparkSession, folder: str, t1=None, t2=N
     files, lines = corpus(spark, folder)
     if t1 is None or t2 is None:
         bounds = files.agg(
-            F.percentile_approx("landed_at", 0.5).alias("t1"), F.max("landed_at").alias("t2")
+            F.percentile_approx(F.unix_micros("landed_at"), 0.5).alias("t1"), F.unix_micros(F.max("landed_at")).alias("t2")
         ).collect()[0]
         t1 = t1 or bounds.t1
         t2 = t2 or bounds.t2

@@ -18,15 +18,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder of the cluster.
 
     This is ``spark.checkpoint.dir`` when the session names it, else the
-    checkpoint folder already set on the SparkContext. A session with neither
-    gets a folder under its SQL warehouse (``spark.sql.warehouse.dir``), the
-    table storage every executor can already reach, which then also becomes
-    the SparkContext's checkpoint folder.
+    checkpoint folder already set on the SparkContext. A local session with
+    neither gets a folder under its SQL warehouse. On a cluster that folder may
+    be local to one machine, so there a session must name a shared one.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         value = f"{warehouse}/_termlens_work"
         spark.sparkContext.setCheckpointDir(value)

@@ -20,18 +20,13 @@ from termlens.functions.text import (
 )
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
+def spread_over(df: DataFrame, partitions: int | None) -> DataFrame:
+    """``df`` dealt to ``partitions`` tasks; as it is for None.
 
-    Tokenizing costs far more per row than reading, and a table stored as a
-    few large row groups is scanned by a few tasks. Such an input is
-    round-robin repartitioned once, before the per-row work; an input already
-    split into enough partitions (any large table) is left as it is.
+    Tokenizing costs far more per row than reading, so a table stored as a few
+    large row groups, which few tasks scan, is worth one shuffle of its text.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df if partitions is None else df.repartition(partitions)
 
 
 def visible_files(files: DataFrame) -> DataFrame:
@@ -46,18 +41,20 @@ def visible_files(files: DataFrame) -> DataFrame:
     )
 
 
-def listing_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+def listing_lines(files: DataFrame, lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Document lines of a file listing and its raw lines.
 
     ``lines`` holds ``(file_id, byte_offset, line)``. Each raw line loses one
     trailing carriage return and is split again at CRLF, CR or LF; every piece,
     empty ones included, becomes a row numbered by ``piece``.
 
+    ``partitions`` deals the raw lines out first, see :func:`spread_over`.
+
     Output: ``doc_id string, file_id bigint, byte_offset bigint, piece int, line string``.
     """
     docs = visible_files(files).select("file_id", "doc_id")
     return (
-        balanced(lines.select("file_id", "byte_offset", "line"))
+        spread_over(lines.select("file_id", "byte_offset", "line"), partitions)
         .join(docs, "file_id")
         .select(
             "doc_id",
@@ -73,12 +70,14 @@ def listing_corpus_size(files: DataFrame) -> DataFrame:
     return visible_files(files).agg(F.count_distinct("doc_id").cast("bigint").alias("n_docs"))
 
 
-def table_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def table_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", partitions: int | None = None) -> DataFrame:
     """Lines of a document table, one document per row; null text is an empty document.
 
+    ``partitions`` deals the documents out first, see :func:`spread_over`.
+
     Output: ``doc_id, line`` (``doc_id`` keeps the id column's type).
     """
-    return balanced(docs.select(id_col, text_col)).select(
+    return spread_over(docs.select(id_col, text_col), partitions).select(
         F.col(id_col).alias("doc_id"),
         F.explode(split_lines(F.col(text_col))).alias("line"),
     )

@@ -93,9 +93,6 @@ def parse_score_records(lines: DataFrame) -> DataFrame:
 
 def parse_layout(lines: DataFrame, layout: str) -> DataFrame:
     """Parse lines of a named layout: ``counts``, ``tf``, ``index`` or ``scores``."""
-    from termlens.sources.corpus import balanced
-
-    lines = balanced(lines)
     if layout == "index":
         return parse_term_records(lines, INDEX_DELIMITER, "tfidf")
     if layout == "tf":

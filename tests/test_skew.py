@@ -54,18 +54,21 @@ def test_hot_document_and_term(spark, skew_settings):
     assert tokenize(build.lines).count() == sum(counts.values())
 
 
-def test_log_index_is_the_same_above_the_broadcast_limit(spark, data_dir, monkeypatch):
+def test_log_index_equals_the_full_index_on_log_words(spark, data_dir):
     import os
 
+    from pyspark.sql import functions as F
+
+    from termlens.functions.casing import fold_key
+    from termlens.operators.search import fold_index
     from termlens.plans import catalog
 
     folder = os.path.join(data_dir, "sf0.001")
     queries = catalog._log_queries(spark, folder)
-    build = catalog.corpus_build(spark, folder)
-    small = catalog._log_folded_index(build, queries)
-    monkeypatch.setattr(catalog, "BROADCAST_KEYS_LIMIT", 0)
-    large = catalog._log_folded_index(catalog.corpus_build(spark, folder), queries)
+    narrowed = catalog._log_folded_index(catalog.corpus_build(spark, folder), queries)
+    keys = queries.select(F.explode("words").alias("w")).select(fold_key(F.col("w")).alias("term_key")).distinct()
+    full = fold_index(catalog.corpus_build(spark, folder).index).join(keys, "term_key", "left_semi")
     cols = ["term_key", "doc_id", "weight", "n_variants"]
     rows = lambda df: sorted((r.term_key, r.doc_id, round(r.weight, 9), r.n_variants) for r in df.select(*cols).collect())
-    assert rows(small) == rows(large)
-    assert len(rows(small)) > 0
+    assert rows(narrowed) == rows(full)
+    assert len(rows(full)) > 0
