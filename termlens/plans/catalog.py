@@ -297,7 +297,7 @@ def index_search_rank_job(
 # ---------------------------------------------------------------- the query log
 
 
-def _log_queries(spark: SparkSession, folder: str) -> DataFrame:
+def log_queries(spark: SparkSession, folder: str) -> DataFrame:
     return S.distinct_queries(table(spark, folder, "search_log"))
 
 
@@ -320,14 +320,14 @@ def _log_folded_index(build: IndexBuild, queries: DataFrame) -> DataFrame:
     return S.fold_index(narrowed.index)
 
 
-def _batch(build: IndexBuild, queries: DataFrame, k: int = 10) -> DataFrame:
+def batch_for_log(build: IndexBuild, queries: DataFrame, k: int = 10) -> DataFrame:
     return S.batch_search(_log_folded_index(build, queries), queries, k)
 
 
 def batch_search_log(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents of every logged query, saved as a table."""
-    queries = _log_queries(spark, folder)
-    result = _batch(corpus_build(spark, folder), queries)
+    queries = log_queries(spark, folder)
+    result = batch_for_log(corpus_build(spark, folder), queries)
     path = fresh_dir(spark, "batch-search")
     result.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -335,21 +335,21 @@ def batch_search_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_batch_search_log(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents of the document table for every logged query."""
-    queries = _log_queries(spark, folder)
-    return _batch(documents_build(spark, folder), queries)
+    queries = log_queries(spark, folder)
+    return batch_for_log(documents_build(spark, folder), queries)
 
 
 def batch_search_saved_index(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents of every logged query against the imported saved index."""
-    queries = _log_queries(spark, folder)
+    queries = log_queries(spark, folder)
     saved = jobs.import_saved(spark, table(spark, folder, "saved_index"), "index")
     folded = S.fold_index(saved.select("term", "doc_id", "tfidf"))
     return S.batch_search(folded, queries)
 
 
-def _per_query_matches(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def query_matches(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """``(queries, per_bag)``: log queries and, per distinct bag, its match count and best score."""
-    queries = _log_queries(spark, folder)
+    queries = log_queries(spark, folder)
     build = corpus_build(spark, folder)
     bags = S.query_bags(queries)
     scores = S.score_bags(_log_folded_index(build, queries), S.bag_words(bags))
@@ -367,7 +367,7 @@ def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
     folded words of the log are joined to the folded vocabulary (one row per
     key, aggregated map-side).
     """
-    queries = _log_queries(spark, folder)
+    queries = log_queries(spark, folder)
     bags = S.query_bags(queries)
     vocabulary = corpus_build(spark, folder).document_frequency
     keys = vocabulary.select(fold_key(F.col("term")).alias("term_key")).distinct()
@@ -384,7 +384,7 @@ def zero_result_queries(spark: SparkSession, folder: str) -> DataFrame:
 def query_result_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per logged query: its length, matching documents, best score and log rows."""
     log = table(spark, folder, "search_log")
-    queries, matched = _per_query_matches(spark, folder)
+    queries, matched = query_matches(spark, folder)
     log_rows = log.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_log_rows"))
     return (
         queries.select("query_id", "words")
@@ -402,7 +402,7 @@ def query_result_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_query_words(spark: SparkSession, folder: str) -> DataFrame:
     """Logged words equal to no indexed term ignoring case, with their query and occurrence counts."""
-    queries = _log_queries(spark, folder)
+    queries = log_queries(spark, folder)
     occurrences = queries.select("query_id", F.explode("words").alias("word")).where(F.col("word").isNotNull())
     per_word = occurrences.groupBy("word").agg(
         F.count_distinct("query_id").alias("n_queries"), F.count(F.lit(1)).alias("n_occurrences")
@@ -581,7 +581,7 @@ def approx_query_word_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred most frequent folded words of the query log."""
     from termlens.operators import approx
 
-    return approx.query_word_popularity(_log_queries(spark, folder))
+    return approx.query_word_popularity(log_queries(spark, folder))
 
 
 def refresh_index_with_new_files(spark: SparkSession, folder: str, t1=None, t2=None) -> DataFrame:

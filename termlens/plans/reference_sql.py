@@ -201,6 +201,35 @@ QUERIES: dict[str, str] = {
         keys AS (SELECT DISTINCT {full_lower('term')} AS k FROM dfs)
         SELECT word, count(DISTINCT query_id)::BIGINT AS n_queries, count(*)::BIGINT AS n_occurrences
         FROM occ WHERE {full_lower('word')} NOT IN (SELECT k FROM keys) GROUP BY word""",
+    "search_log_session_stats": f"""WITH {CORPUS}, {LOG}, {_top10_per_query('idx')},
+        best AS (SELECT query_id, max(score) AS best FROM sc GROUP BY 1),
+        ses AS (SELECT DISTINCT query_id, session_id FROM search_log WHERE session_id IS NOT NULL)
+        SELECT session_id, count(*)::BIGINT AS n_queries,
+               avg(CASE WHEN best IS NULL THEN 1.0 ELSE 0.0 END) AS zero_result_rate,
+               median(best) AS median_best_score
+        FROM ses LEFT JOIN best USING (query_id) GROUP BY session_id""",
+    "related_documents": f"""WITH {CORPUS},
+        len AS (SELECT doc_id, sqrt(sum(tfidf * tfidf)) AS l FROM idx GROUP BY doc_id),
+        cos AS (SELECT b.doc_id, sum(a.tfidf * b.tfidf) / any_value(la.l * lb.l) AS similarity
+                FROM idx a JOIN idx b ON a.term = b.term AND a.doc_id <> b.doc_id
+                JOIN len la ON la.doc_id = a.doc_id JOIN len lb ON lb.doc_id = b.doc_id
+                WHERE a.doc_id = 'README.txt' GROUP BY b.doc_id)
+        SELECT row_number() OVER (ORDER BY round(similarity, 9) DESC, doc_id)::INTEGER AS rank, doc_id, similarity
+        FROM cos QUALIFY rank <= 10""",
+    "suggest_query_corrections": f"""WITH {CORPUS}, {LOG},
+        terms AS (SELECT {full_lower('term')} AS t, count(DISTINCT doc_id)::BIGINT AS n_docs FROM counts GROUP BY 1),
+        missed AS (SELECT term_key AS w, count(*)::BIGINT AS n_occurrences FROM qw
+                   WHERE term_key IS NOT NULL AND term_key NOT IN (SELECT t FROM terms) GROUP BY 1),
+        near AS (
+          SELECT w, t, n_docs, n_occurrences FROM missed, terms
+          WHERE regexp_matches(w, '\\p{{L}}') AND regexp_matches(t, '\\p{{L}}') AND (
+            (length(w) = length(t) AND len(list_filter(range(1, length(w) + 1), lambda i: w[i] <> t[i])) = 1)
+            OR (length(w) = length(t) + 1
+                AND len(list_filter(range(1, length(w) + 1), lambda i: w[:i - 1] || w[i + 1:] = t)) > 0)
+            OR (length(t) = length(w) + 1
+                AND len(list_filter(range(1, length(t) + 1), lambda i: t[:i - 1] || t[i + 1:] = w)) > 0)))
+        SELECT w AS word_key, t AS suggestion, n_docs, n_occurrences FROM near
+        QUALIFY row_number() OVER (PARTITION BY w ORDER BY n_docs DESC, t) = 1""",
     "import_saved_index": f"WITH {_layout('saved_index', '#####')} SELECT part_file, line_no, term, doc_id, trim(v)::DOUBLE AS tfidf FROM s WHERE status = 'valid'",
     "quarantine_saved_index": f"WITH {_layout('saved_index', '#####')} SELECT part_file, line_no, line FROM s WHERE status = 'corrupt'",
     "import_saved_tf": f"WITH {_layout('saved_tf', '&#&#&')} SELECT part_file, line_no, term, doc_id, trim(v)::DOUBLE AS tf FROM s WHERE status = 'valid'",
