@@ -1,12 +1,11 @@
 """Find passages of a benchmark's test items in training documents.
 
-Short n-grams of each item serve as seeds. How many documents hold each seed is
-counted over the whole corpus, and an item's seeds that are far more common than
-its rarest ones go. However often an item was copied, its own seeds stay, while
-those made of common words do not.
+Short n-grams of each item serve as seeds, all of them, however common they are:
+an edited copy may have kept only the common ones.
 Where a document has a seed, the passage around it is aligned with the item by
 the Smith-Waterman method, word by word. So edited and paraphrased copies score
-too, and a chance n-gram does not.
+too, and a chance n-gram does not. Most chance n-grams are told by a cheaper upper
+bound of that score, and their passages are not aligned.
 """
 
 from __future__ import annotations
@@ -23,9 +22,6 @@ from termlens.llm.words import letters, shingles, slice_hashes, text_slices, wor
 
 SEED_WORDS = 3
 
-#: A seed is common if this many times as many documents hold it as hold the item's rare ones.
-COMMON = 10
-
 #: An alignment scores this much per mismatched or skipped word, and 1 per match.
 PENALTY = 0.5
 
@@ -35,6 +31,9 @@ THRESHOLD = 0.5
 #: Items that are looked for at once. They are sent to every task, so larger benchmarks are handled in parts.
 ITEMS_AT_ONCE = 20_000
 
+#: Pairs of a seed and a place in a text that are looked at together, about. This bounds memory.
+HITS_AT_ONCE = 1 << 20
+
 _FILTER_BITS = 20
 LEAKS_TYPE = "array<struct<item_id: bigint, score: double, first_word: bigint, last_word: bigint>>"
 
@@ -61,28 +60,48 @@ class Seeds:
         sizes = np.array([len(w) for _, w in items], np.int64)
         grams, begins = shingles(np.concatenate([np.empty(0, np.uint64), *(w for _, w in items)]), np.concatenate([[0], np.cumsum(sizes)]), SEED_WORDS)
         item = np.repeat(np.arange(len(items)), np.diff(begins))
-        return cls(items, grams, item, np.arange(len(grams)) - begins[item]).chosen(np.argsort(grams, kind="stable"))
-
-    def chosen(self, which: np.ndarray) -> Seeds:
-        return Seeds(self.items, self.grams[which], self.item[which], self.place[which])
+        order = np.argsort(grams, kind="stable")
+        return cls(items, grams[order], item[order], (np.arange(len(grams)) - begins[item])[order])
 
-    def hits(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(place among grams, seed)`` for all equal pairs."""
+    def hits(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``(place among grams, seed)`` for all equal pairs, some at a time."""
         marks = np.zeros(1 << _FILTER_BITS, bool)
         low = np.uint64((1 << _FILTER_BITS) - 1)
         marks[self.grams & low] = True
         at = np.flatnonzero(marks[grams & low])
         first, last = (np.searchsorted(self.grams, grams[at], side) for side in ("left", "right"))
-        counts = last - first
-        return np.repeat(at, counts), np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        some = last > first
+        at, first, counts = at[some], first[some], (last - first)[some]
+        part = np.cumsum(counts) // HITS_AT_ONCE
+        cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)) if len(at) else []
+        for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+            n = counts[i:j]
+            yield np.repeat(at[i:j], n), np.repeat(first[i:j] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+
+
+def _padded(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Items and passages as the rows of two tables, whose padding never matches."""
+    a, b = np.zeros((len(items), max(map(len, items))), np.uint64), np.ones((len(items), max(map(len, passages))), np.uint64)
+    for i, (item, passage) in enumerate(zip(items, passages, strict=True)):
+        a[i, : len(item)], b[i, : len(passage)] = item, passage
+    return a, b
+
+
+def most(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
+    """What :func:`align` gives at most: as if every word of the passage that the item has anywhere were a match."""
+    a, b = _padded(items, passages)
+    known = np.zeros(b.shape, bool)
+    for i in range(a.shape[1]):
+        known |= a[:, i, None] == b
+    sums = np.zeros((len(b), b.shape[1] + 1), np.float32)
+    np.cumsum(np.where(known, np.float32(1), np.float32(-PENALTY)), axis=1, out=sums[:, 1:])
+    return (sums - np.minimum.accumulate(sums, axis=1)).max(axis=1) / np.array([len(x) for x in items])
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     """The best local alignment score of each passage with its item, as a share of the item's length."""
-    rows, columns = max(map(len, items)), max(map(len, passages))
-    a, b = np.zeros((len(items), rows), np.uint64), np.ones((len(items), columns), np.uint64)  # padding never matches
-    for i, (item, passage) in enumerate(zip(items, passages, strict=True)):
-        a[i, : len(item)], b[i, : len(passage)] = item, passage
+    a, b = _padded(items, passages)
+    rows, columns = a.shape[1], b.shape[1]
     drift = (PENALTY * np.arange(columns)).astype(np.float32)
     above, best = np.zeros((len(items), columns + 1), np.float32), np.zeros(len(items), np.float32)
     for i in range(rows):
@@ -98,9 +117,16 @@ def find_leaks(seeds: Seeds, words: np.ndarray, first: np.ndarray, threshold: fl
     """For each text, ``(item_id, score, first word, last word)`` of the items found in it."""
     found: list[list[tuple]] = [[] for _ in range(len(first) - 1)]
     grams, begins = shingles(words, first, SEED_WORDS)
-    at, seed = seeds.hits(grams)
-    if not len(at):
-        return found
+    best: dict[tuple[int, int], tuple] = {}
+    for at, seed in seeds.hits(grams):
+        _align_hits(seeds, words, first, begins, at, seed, threshold, best)
+    for (i, _), leak in sorted(best.items()):
+        found[i].append(leak)
+    return found
+
+
+def _align_hits(seeds: Seeds, words: np.ndarray, first: np.ndarray, begins: np.ndarray, at: np.ndarray, seed: np.ndarray, threshold: float, best: dict[tuple[int, int], tuple]) -> None:
+    """Align the passages around hits and keep the best leak of each text and item in ``best``."""
     text = np.searchsorted(begins, at, "right") - 1
     item = seeds.item[seed]
     sizes = np.array([len(w) for _, w in seeds.items])[item]
@@ -112,44 +138,20 @@ def find_leaks(seeds: Seeds, words: np.ndarray, first: np.ndarray, threshold: fl
     step = np.maximum(sizes // 2, 1)
     low = first[text] + np.maximum(spot[2] * step - sizes // 4, 0)
     high = np.minimum(low + 2 * sizes + 2, first[text + 1])
-    best: dict[tuple[int, int], tuple] = {}
     order = np.argsort(sizes, kind="stable")
     cells = np.cumsum(sizes[order])
     for part in np.split(order, np.searchsorted(cells, np.arange(1 << 16, cells[-1], 1 << 16))):
         if not len(part):
             continue
-        scores = align([seeds.items[i][1] for i in item[part]], [words[a:b] for a, b in zip(low[part], high[part], strict=True)])
+        pairs = [seeds.items[i][1] for i in item[part]], [words[a:b] for a, b in zip(low[part], high[part], strict=True)]
+        some = np.flatnonzero(most(*pairs) >= threshold - 1e-4)  # sums are rounded
+        if not len(some):
+            continue
+        part, scores = part[some], align(*([x[i] for i in some] for x in pairs))
         for i, score in zip(part.tolist(), scores.tolist(), strict=True):
             key = int(text[i]), int(item[i])
             if score >= threshold and score > best.get(key, (0, 0))[1]:
                 best[key] = (seeds.items[key[1]][0], score, int(low[i] - first[key[0]]), int(high[i] - first[key[0]]) - 1)
-    for (i, _), leak in sorted(best.items()):
-        found[i].append(leak)
-    return found
-
-
-def _rare(docs: DataFrame, seeds: Seeds) -> Seeds:
-    """The seeds that are not in many more documents than the rarest quarter of their item's seeds."""
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.grams), np.int64)
-        for batch in batches:
-            for _, words, first in _words(batch["text"]):
-                grams, begins = shingles(words, first, SEED_WORDS)
-                at, seed = shared.value.hits(grams)
-                text = np.searchsorted(begins, at, "right") - 1
-                total += np.bincount(np.unique(text * len(total) + seed) % len(total), minlength=len(total)) if len(at) else 0
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "documents"])
-
-    holders = np.zeros(len(seeds.grams), np.int64)
-    counts = docs.select("text").mapInArrow(count, "seed long, documents long").groupBy("seed").agg(F.sum("documents").alias("documents")).toArrow()
-    holders[counts["seed"].to_numpy()] = counts["documents"].to_numpy()
-    order = np.lexsort([holders, seeds.item])
-    sizes = np.bincount(seeds.item, minlength=len(seeds.items))
-    usual = holders[order][np.cumsum(sizes) - sizes + sizes // 4]  # what a quarter of an item's seeds stay within
-    return seeds.chosen(np.flatnonzero(holders <= COMMON * np.maximum(usual, 1)[seeds.item]))
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -173,7 +175,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
         items = [(rows["item_id"][low + i].as_py(), words[a:b]) for low, words, first in _words(rows["text"]) for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)) if b > a]
         if not items:
             continue
-        shared = docs.sparkSession.sparkContext.broadcast(_rare(docs, Seeds.of(items)))
+        shared = docs.sparkSession.sparkContext.broadcast(Seeds.of(items))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("first_word", pa.int64()), ("last_word", pa.int64())]))

@@ -20,6 +20,7 @@ def test_alignment_equals_plain_table():
     passages = [rng.integers(5, 12, rng.integers(1, 30)).astype(np.uint64) for _ in range(60)]
     wanted = [_plain_score(a, b) for a, b in zip(items, passages, strict=True)]
     assert np.allclose(dc.align(items, passages), wanted, atol=1e-5)
+    assert (dc.most(items, passages) >= np.array(wanted) - 1e-5).all()
 
 
 def test_copies_are_found_and_clean_documents_left_alone(spark, monkeypatch):
@@ -48,6 +49,28 @@ def test_copies_are_found_and_clean_documents_left_alone(spark, monkeypatch):
         assert {(r.doc_id, leak.item_id) for r in rows for leak in r.leaks} == wanted
 
 
+def test_one_edited_passage_in_many_documents(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = [f"new{i}" if i % 5 == 4 and i < 20 else w for i, w in enumerate(item)]  # over a quarter of the item's seeds are gone
+    rng = random.Random(6)
+    other = lambda: [f"v{rng.randrange(5000)}" for _ in range(60)]
+    docs = [(i, " ".join([*other(), *(edited if i < 50 else []), *other()])) for i in range(80)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = dc.with_leaks(frame, benchmark).collect()
+    assert {r.doc_id for r in found if r.leaks} == set(range(50))
+
+
+def test_hits_come_in_parts(monkeypatch):
+    rng = np.random.default_rng(8)
+    seeds = dc.Seeds.of([(i, rng.integers(0, 3, 12).astype(np.uint64)) for i in range(9)])
+    grams = np.concatenate([rng.choice(seeds.grams, 70), np.arange(9, dtype=np.uint64)])
+    wanted = [(i, j) for i, g in enumerate(grams) for j, s in enumerate(seeds.grams) if g == s]
+    for at_once in (1 << 20, 10):
+        monkeypatch.setattr(dc, "HITS_AT_ONCE", at_once)
+        assert [pair for at, seed in seeds.hits(grams) for pair in zip(at.tolist(), seed.tolist(), strict=True)] == wanted
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
