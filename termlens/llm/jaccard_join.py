@@ -255,6 +255,12 @@ def _links(docs: DataFrame, candidates: DataFrame, n: int, percent: int) -> Data
     return sets.select(*where, "set_key", "grams").groupBy(*groups, "low", "high").applyInArrow(compare, "a long, b long")
 
 
+def linked_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``set_key, root``: the keys of sets that have a similar one, each with the key that names its component."""
+    links = _links(docs, _candidates(_shared_grams(docs, n, percent), percent), n, percent)
+    return components(links).select(F.col("node").alias("set_key"), "root")
+
+
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -271,9 +277,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     """
     docs = docs.select("doc_id", "text")
     sets = staged(_sets(docs, n), "sets")
-    links = _links(docs, _candidates(_shared_grams(docs, n, percent), percent), n, percent)
-    roots = components(links).select(F.col("node").alias("set_key"), "root")
-    rooted = sets.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    rooted = sets.join(linked_sets(docs, n, percent), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(smallest, "root", "left").select(
         "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")

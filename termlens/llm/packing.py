@@ -17,13 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.llm.words import folded, shingles, slice_hashes, text_slices, word_bounds
+from termlens.llm.jaccard_join import linked_sets, text_sets
+from termlens.llm.words import text_slices, word_bounds
 
 SEQUENCE_WORDS = 2048
 
 #: Pieces that one task packs together, about.
 PIECES_PER_TASK = 4096
 
+#: Documents are near copies if their runs of so many words overlap by so many per cent, or if others link them.
+COPY_WORDS, COPY_PERCENT = 5, 80
+
 PACKED = {"sequence": "string", "place": "long", "piece": "int", "first_word": "long", "n_words": "long"}
 
 
@@ -67,8 +71,9 @@ def pack_documents(docs: DataFrame, room: int = SEQUENCE_WORDS) -> DataFrame:
     A longer document fills sequences of its own first, and its last piece is
     packed with others. ``sequence`` names the sequence, ``place`` is the word in
     it where the piece begins, ``first_word`` and ``n_words`` say which words of
-    the document the piece holds. Documents count as near copies if the smallest
-    hash of their five-word runs is the same.
+    the document the piece holds. Near copies are the components that
+    :func:`~termlens.llm.jaccard_join.similar_documents` finds for runs of five
+    words and 80 per cent.
 
     Texts without words have one piece of 0 words; it takes no room but obeys
     the conflicts. A null ``source`` conflicts with nothing. All columns of
@@ -80,25 +85,19 @@ def pack_documents(docs: DataFrame, room: int = SEQUENCE_WORDS) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, copies = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for _, _, data, bounds in text_slices(batch["text"]):
-                starts, ends, first = word_bounds(data, bounds)
-                grams, begins = shingles(slice_hashes(folded(data), starts, ends), first, 5)
-                least = np.zeros(len(bounds) - 1, np.uint64)
-                some = np.flatnonzero(np.diff(begins))
-                if len(some):
-                    least[some] = np.minimum.reduceat(grams, begins[some])
-                sizes.append(np.diff(first))
-                copies.append(least.view(np.int64))
-            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(copies))], [*names, "_words", "_copies"])
-
-    measured = docs.mapInArrow(measure, fields.withColumns({"_words": F.lit(0).cast("long"), "_copies": F.lit(0).cast("long")}).schema)
+            sizes = [np.empty(0, np.int64), *(np.diff(word_bounds(data, bounds)[2]) for _, _, data, bounds in text_slices(batch["text"]))]
+            keys = [key for _, key, _ in text_sets(batch["text"], COPY_WORDS)]
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(np.concatenate(sizes)), pa.array(keys, pa.int64())], [*names, "_words", "_set"])
+
+    measured = docs.mapInArrow(measure, fields.withColumns({"_words": F.lit(0).cast("long"), "_set": F.lit(0).cast("long")}).schema)
+    groups = linked_sets(docs, COPY_WORDS, COPY_PERCENT).select(F.col("set_key").alias("_set"), F.col("root").alias("_copies"))
+    measured = measured.join(groups, "_set", "left").withColumn("_copies", F.coalesce("_copies", "_set"))
     pieces = measured.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("_words") / room).cast("int") - 1, F.lit(0)))))
     tasks = docs.count() // PIECES_PER_TASK + 1
-    dealt = pieces.withColumn("_task", F.pmod(F.xxhash64("doc_id", "_copies", "_words", "piece"), F.lit(tasks)))
+    dealt = pieces.withColumn("_task", F.pmod(F.xxhash64("doc_id", "_set", "_words", "piece"), F.lit(tasks)))
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("_copies", "ascending")])
+        group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("_set", "ascending")])
         piece, words = group["piece"].to_numpy().astype(np.int64), group["_words"].to_numpy()
         first = piece * room
         sizes = np.minimum(words - first, room)

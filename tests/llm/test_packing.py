@@ -36,6 +36,25 @@ def test_best_fit_is_as_tight_as_a_full_scan(seed):
     _replay(sizes, sources, copies, 100, bins)
 
 
+def test_near_copies_are_kept_apart(spark):
+    rng = random.Random(3)
+    rows = []
+    for group in range(25):
+        words = [f"w{rng.randrange(3000)}" for _ in range(200)]
+        for _ in range(4):
+            copy = list(words)
+            for at in rng.sample(range(200), 2):  # two edited words leave over 80 % of the runs in common with the original
+                copy[at] = f"x{rng.randrange(10**6)}"
+            rows.append((len(rows), f"s{len(rows)}", " ".join(copy)))
+        rows.append((len(rows), f"s{len(rows)}", " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    sequences = defaultdict(list)
+    for r in packing.pack_documents(docs).collect():
+        sequences[r.sequence].append(r.doc_id // 5)
+    assert sum(map(len, sequences.values())) == len(rows)
+    assert all(len(set(own)) == len(own) for own in sequences.values())
+
+
 def test_every_word_has_a_place(spark, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_TASK", 60)
     rng = random.Random(1)
