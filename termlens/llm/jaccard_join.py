@@ -30,7 +30,10 @@ from termlens.llm.staging import staged
 from termlens.llm.words import folded, mix, shingles, slice_hashes, text_slices, word_bounds
 
 #: Text bytes for which one task counts n-grams.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
+
+#: Bits of a set's key that travel with its n-grams; with the turn they fill five bytes.
+KEY_BITS = 39
 
 #: Candidates compared in one task hold about this many n-grams together.
 GROUP_GRAMS = 1 << 22
@@ -125,29 +128,35 @@ def _sets(docs: DataFrame, n: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, "doc_id long, n_shingles long, set_key long")
 
 
-def _shared_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """``set_key, size, turn, gram, holders``: n-grams in a set's beginning that other sets have in theirs."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = np.uint64(total // BUCKET_BYTES + 1)
+def _short(keys: np.ndarray) -> np.ndarray:
+    """The part of a set's key that travels with its n-grams."""
+    return keys.view(np.uint64) >> np.uint64(64 - KEY_BITS)
+
+
+def _shared_grams(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+    """``short, turn, gram, holders``: n-grams in a set's beginning that other sets have in theirs.
+
+    An n-gram takes nine bytes on the way, however many buckets there are: 32
+    bits of its hash within the bucket, and the short key of its set with the
+    turn. Should two n-grams agree in these bits, they only make candidates that are compared later.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
-        keys, sizes, turns, grams, waiting = [], [], [], [], 0
+        keys, grams, counts, waiting = [], [], [], 0
 
         def rows() -> pa.RecordBatch:
-            counts = np.fromiter(map(len, grams), np.int64, len(grams))
-            gram, owner = np.concatenate(grams), np.repeat(np.arange(len(grams)), counts)
-            bucket = (mix(gram.copy()) % buckets).astype(np.int64)
+            gram = np.concatenate(grams)
+            short = _short(np.array(keys, np.int64)) << np.uint64(1)
+            owner = np.repeat(np.stack([short, short + np.uint64(1)], axis=1).ravel(), counts)
+            gram = mix(gram)
+            bucket = ((gram >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-            head = np.array([keys, sizes, turns], np.int64)
-            out = []
-            for i, j in zip(cuts[:-1], cuts[1:], strict=True):
-                own, at = np.unique(owner[order[i:j]], return_counts=True)
-                out.append((int(bucket[order[i]]), head[:, own].tobytes(), at.astype(np.int32).tobytes(), gram[order[i:j]].tobytes()))
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], ["bucket", "sets", "counts", "grams"]).cast(
-                pa.schema([("bucket", pa.int32()), ("sets", pa.binary()), ("counts", pa.binary()), ("grams", pa.binary())])
-            )
+            low = (gram[order] & np.uint64(0xFFFFFFFF)).astype("<u4")
+            own = owner[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+            packed = [low[i:j].tobytes() + own[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+            return pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts[:-1]].astype(np.int32)), pa.array(packed, pa.binary())], ["bucket", "grams"])
 
         for batch in batches:
             for _, key, own in text_sets(batch["text"], n):
@@ -155,56 +164,64 @@ def _shared_grams(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     continue
                 sent.add(key)
                 length = int(beginning(len(own), percent)[0])
-                for turn, part in enumerate((own[:length], own[len(own) - length :])):
-                    keys.append(key)
-                    sizes.append(len(own))
-                    turns.append(turn)
-                    grams.append(part)
-                    waiting += length
+                keys.append(key)
+                grams += [own[:length], own[len(own) - length :]]
+                counts += [length, length]
+                waiting += 2 * length
                 if waiting > 1 << 20:
                     yield rows()
-                    keys, sizes, turns, grams, waiting = [], [], [], [], 0
+                    keys, grams, counts, waiting = [], [], [], 0
         if grams:
             yield rows()
 
     def count(group: pa.Table) -> pa.Table:
-        pieces = [group[c].to_pylist() for c in ("sets", "counts", "grams")]
-        heads = np.concatenate([np.frombuffer(x, np.int64).reshape(3, -1) for x in pieces[0]], axis=1)
-        counts = np.concatenate([np.frombuffer(x, np.int32) for x in pieces[1]])
-        gram = np.concatenate([np.frombuffer(x, np.int64) for x in pieces[2]])
-        owner = np.repeat(np.arange(heads.shape[1]), counts)
-        order = np.lexsort([heads[0][owner], heads[2][owner], gram])
-        gram, key, turn, owner = gram[order], heads[0][owner[order]], heads[2][owner[order]], owner[order]
-        first = np.append(True, (gram[1:] != gram[:-1]) | (turn[1:] != turn[:-1]))
-        new = first | np.append(True, key[1:] != key[:-1])  # one set may come from several tasks
-        gram, key, turn, owner = gram[new], key[new], turn[new], owner[new]
+        pieces = [(np.frombuffer(x, np.uint8), len(x) // 9) for x in group["grams"].to_pylist()]
+        gram = np.concatenate([x[: 4 * k].view("<u4") for x, k in pieces]).astype(np.uint64)
+        owner = np.zeros((len(gram), 8), np.uint8)
+        owner[:, :5] = np.concatenate([x[4 * k :].reshape(-1, 5) for x, k in pieces])
+        owner = owner.view("<u8")[:, 0]
+        gram = gram << np.uint64(1) | owner & np.uint64(1)  # n-grams count within their turn
+        order = np.lexsort([owner, gram])
+        gram, owner = gram[order], owner[order]
+        first = np.append(True, gram[1:] != gram[:-1])
+        new = first | np.append(True, owner[1:] != owner[:-1])  # one set may come from several tasks
+        gram, owner = gram[new], owner[new]
         run = np.cumsum(first[new]) - 1
         holders = np.bincount(run)[run]
         keep = holders > 1
-        return pa.table({"set_key": key[keep], "size": heads[1][owner[keep]], "turn": turn[keep].astype(np.int32), "gram": gram[keep], "holders": holders[keep].astype(np.int32)})
+        gram, owner = gram[keep].astype(np.int64), owner[keep].astype(np.int64)
+        return pa.table({"short": owner >> 1, "turn": (owner & 1).astype(np.int32), "gram": (gram >> 1) + (group["bucket"][0].as_py() << 32), "holders": holders[keep].astype(np.int32)})
 
-    sent = docs.select("text").mapInArrow(send, "bucket int, sets binary, counts binary, grams binary")
-    return sent.groupBy("bucket").applyInArrow(count, "set_key long, size long, turn int, gram long, holders int")
+    return docs.select("text").mapInArrow(send, "bucket int, grams binary").groupBy("bucket").applyInArrow(count, "short long, turn int, gram long, holders int")
 
 
-def _candidates(shared: DataFrame, percent: int) -> DataFrame:
+def _candidates(shared: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
     """``set_key, size, group_0, group_1``: sets that may have a partner, and their group under each order."""
 
-    def rarest(group: pa.Table) -> pa.Table:
-        key, turn, gram = (group[c].to_numpy() for c in ("set_key", "turn", "gram"))
-        sent, deciding = beginning(group["size"].to_numpy(), percent)
-        order = np.lexsort([gram, group["holders"].to_numpy(), turn, key])
-        key, turn, gram, sent, deciding = (x[order] for x in (key, turn, gram, sent, deciding))
-        begin = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (turn[1:] != turn[:-1])))
+    def rarest(group: pa.Table, keys: pa.Table) -> pa.Table:
+        # Short keys get their sets back. Sets that share one all get its n-grams.
+        known = np.argsort(keys["short"].to_numpy())
+        short, full, size = (keys[c].to_numpy()[known] for c in ("short", "set_key", "size"))
+        wanted = group["short"].to_numpy()
+        low, high = np.searchsorted(short, wanted), np.searchsorted(short, wanted, "right")
+        row = np.repeat(np.arange(len(wanted)), high - low)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(high - low) - high, high - low)
+        key, size = full[at], size[at]
+        turn, gram, holders = (group[c].to_numpy()[row] for c in ("turn", "gram", "holders"))
+
+        sent, deciding = beginning(size, percent)
+        order = np.lexsort([gram, holders, turn, key])
+        key, turn, gram, sent, deciding, size = (x[order] for x in (key, turn, gram, sent, deciding, size))
+        begin = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (turn[1:] != turn[:-1]))[: len(key)])
         count = np.diff(np.append(begin, len(key)))
         place = np.arange(len(key)) - np.repeat(begin, count)
         keep = place < deciding - (sent - np.repeat(count, count))  # the rarest are those that no other set has
-        return pa.table({"set_key": key[keep], "size": group["size"].to_numpy()[order][keep], "turn": turn[keep], "gram": gram[keep]})
+        return pa.table({"set_key": key[keep], "size": size[keep], "turn": turn[keep], "gram": gram[keep]})
 
-    parts = max(1, int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * 8
-    chosen = staged(
-        shared.groupBy(F.pmod(F.hash("set_key"), F.lit(parts)).alias("part")).applyInArrow(rarest, "set_key long, size long, turn int, gram long"), "candidate-grams"
-    )
+    short = F.shiftrightunsigned("set_key", 64 - KEY_BITS)
+    sets = sets.where("size > 0").select("set_key", "size").distinct().withColumn("short", short)
+    found = shared.groupBy((F.col("short") % parts).alias("part")).cogroup(sets.groupBy((F.col("short") % parts).alias("of")))
+    chosen = staged(found.applyInArrow(rarest, "set_key long, size long, turn int, gram long"), "candidate-grams")
     found = chosen.groupBy("set_key", "size").agg(F.count_distinct("turn").alias("turns")).where(F.col("turns") == ORDERS).drop("turns")
     for turn in range(ORDERS):
         of_turn = chosen.where(F.col("turn") == turn)
@@ -255,9 +272,13 @@ def _links(docs: DataFrame, candidates: DataFrame, n: int, percent: int) -> Data
     return sets.select(*where, "set_key", "grams").groupBy(*groups, "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def linked_sets(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``set_key, root``: the keys of sets that have a similar one, each with the key that names its component."""
-    links = _links(docs, _candidates(_shared_grams(docs, n, percent), percent), n, percent)
+def linked_sets(docs: DataFrame, sets: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``set_key, root``: the keys of sets that have a similar one, each with the key that names its component.
+
+    ``sets`` holds the ``set_key`` and ``size`` of all sets of ``docs``, as :func:`text_sets` gives them.
+    """
+    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    links = _links(docs, _candidates(_shared_grams(docs, n, percent, buckets), sets, percent, buckets), n, percent)
     return components(links).select(F.col("node").alias("set_key"), "root")
 
 
@@ -277,7 +298,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     """
     docs = docs.select("doc_id", "text")
     sets = staged(_sets(docs, n), "sets")
-    rooted = sets.join(linked_sets(docs, n, percent), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    rooted = sets.join(linked_sets(docs, sets.withColumnRenamed("n_shingles", "size"), n, percent), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(smallest, "root", "left").select(
         "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")

@@ -14,10 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from termlens.llm.jaccard_join import linked_sets, text_sets
+from termlens.llm.staging import staged
 from termlens.llm.words import text_slices, word_bounds
 
 SEQUENCE_WORDS = 2048
@@ -86,33 +89,39 @@ def pack_documents(docs: DataFrame, room: int = SEQUENCE_WORDS) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [np.empty(0, np.int64), *(np.diff(word_bounds(data, bounds)[2]) for _, _, data, bounds in text_slices(batch["text"]))]
-            keys = [key for _, key, _ in text_sets(batch["text"], COPY_WORDS)]
-            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(np.concatenate(sizes)), pa.array(keys, pa.int64())], [*names, "_words", "_set"])
-
-    measured = docs.mapInArrow(measure, fields.withColumns({"_words": F.lit(0).cast("long"), "_set": F.lit(0).cast("long")}).schema)
-    groups = linked_sets(docs, COPY_WORDS, COPY_PERCENT).select(F.col("set_key").alias("_set"), F.col("root").alias("_copies"))
-    measured = measured.join(groups, "_set", "left").withColumn("_copies", F.coalesce("_copies", "_set"))
-    pieces = measured.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("_words") / room).cast("int") - 1, F.lit(0)))))
+            found = [(key, len(own)) for _, key, own in text_sets(batch["text"], COPY_WORDS)]
+            keys, grams = zip(*found, strict=True) if found else ((), ())
+            rows = pa.StructArray.from_arrays([batch[n] for n in names], names)
+            yield pa.RecordBatch.from_arrays([rows, pa.array(np.concatenate(sizes)), pa.array(keys, pa.int64()), pa.array(grams, pa.int64())], ["fields", "words", "set_key", "size"])
+
+    # The documents' own columns travel in a struct, so that they can have any names.
+    schema = T.StructType([T.StructField("fields", fields.schema), *(T.StructField(c, T.LongType()) for c in ("words", "set_key", "size"))])
+    measured = staged(docs.mapInArrow(measure, schema), "measured")
+    measured = measured.join(linked_sets(docs, measured, COPY_WORDS, COPY_PERCENT), "set_key", "left").withColumn("copies", F.coalesce("root", "set_key"))
+    pieces = measured.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("words") / room).cast("int") - 1, F.lit(0)))))
     tasks = docs.count() // PIECES_PER_TASK + 1
-    dealt = pieces.withColumn("_task", F.pmod(F.xxhash64("doc_id", "_set", "_words", "piece"), F.lit(tasks)))
+    dealt = pieces.withColumn("task", F.pmod(F.xxhash64("fields.doc_id", "set_key", "words", "piece"), F.lit(tasks)))
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("_set", "ascending")])
-        piece, words = group["piece"].to_numpy().astype(np.int64), group["_words"].to_numpy()
+        rows = group["fields"].combine_chunks()
+        order = pa.table([rows.field("doc_id"), group["piece"], group["set_key"]], ["doc_id", "piece", "set_key"])
+        order = pc.sort_indices(order, [("doc_id", "ascending"), ("piece", "ascending"), ("set_key", "ascending")])
+        group, rows = group.take(order), rows.take(order)
+        piece, words = group["piece"].to_numpy().astype(np.int64), group["words"].to_numpy()
         first = piece * room
         sizes = np.minimum(words - first, room)
-        source = group["source"].combine_chunks().dictionary_encode() if "source" in names else pa.nulls(len(group), pa.int32()).dictionary_encode()
+        source = rows.field("source").dictionary_encode() if "source" in names else pa.nulls(len(group), pa.int32()).dictionary_encode()
         source = source.combine_chunks() if isinstance(source, pa.ChunkedArray) else source
         codes = source.indices.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
         codes[codes < 0] = len(source.dictionary) + np.arange((codes < 0).sum())
-        _, copies = np.unique(group["_copies"].to_numpy(), return_inverse=True)
+        _, copies = np.unique(group["copies"].to_numpy(), return_inverse=True)
         bins, places = best_fit(sizes, codes, copies, room)
-        task = group["_task"][0].as_py()
+        task = group["task"][0].as_py()
         new = [pa.array([f"{task}-{b}" for b in bins.tolist()]), pa.array(places), pa.array(piece.astype(np.int32)), pa.array(first), pa.array(sizes)]
-        return pa.table([*(group[n] for n in names), *new], [*names, *PACKED])
+        return pa.table([*(rows.field(n) for n in names), *new], [*names, *PACKED])
 
     schema = fields.withColumns({n: F.lit(None).cast(t) for n, t in PACKED.items()}).schema
-    return dealt.groupBy("_task").applyInArrow(pack, schema)
+    return dealt.groupBy("task").applyInArrow(pack, schema)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -74,3 +74,11 @@ def test_every_word_has_a_place(spark, monkeypatch):
         assert sum(r.n_words for r in own) <= 100
         assert len({r.source for r in own}) == len(own)
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_columns_may_have_any_name(spark):
+    rows = [(1, "a b c", "x", 7, 8, 9), (2, None, "x", 7, 8, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, task int, set_key int, _words int")
+    found = packing.pack_documents(docs)
+    assert found.columns[:5] == ["doc_id", "source", "task", "set_key", "_words"]
+    assert sorted((r.doc_id, r.task, r.set_key, r._words, r.n_words) for r in found.collect()) == [(1, 7, 8, 9, 3), (2, 7, 8, 9, 0)]
