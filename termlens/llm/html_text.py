@@ -39,8 +39,9 @@ SCOPES = set("table ul ol dl div section article aside nav header footer main fo
 
 @dataclass
 class Forest:
-    """Elements of many pages, parents before children."""
+    """Elements of many pages, parents before children. Only pages to learn from are read for labels."""
 
+    labelled: bool = False
     parent: list[int] = field(default_factory=list)
     depth: list[int] = field(default_factory=list)
     inline: list[bool] = field(default_factory=list)
@@ -59,7 +60,9 @@ class _Page(HTMLParser):
 
     def _add(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         forest, up = self.forest, self.open[-1][1] if self.open else -1
-        label = next((int(v or 0) for k, v in attributes if k == "data-main"), forest.labels[up] if up >= 0 else 0)
+        label = forest.labels[up] if up >= 0 else 0
+        if forest.labelled:
+            label = next((int(v) for k, v in attributes if k == "data-main"), label)
         forest.parent.append(up)
         forest.depth.append(forest.depth[up] + 1 if up >= 0 else 0)
         forest.inline.append(tag not in BLOCKS)
@@ -155,7 +158,7 @@ def marginals(forest: Forest, own: np.ndarray, links: np.ndarray) -> tuple[np.nd
 
 def fit(pages: list[str], steps: int = 300, penalty: float = 0.02) -> PageModel:
     """Learn the potentials from labelled pages by gradient ascent on their likelihood."""
-    forest = Forest()
+    forest = Forest(labelled=True)
     for page in pages:
         read_page(page, forest)
     names = {f: i for i, f in enumerate(sorted({f for features in forest.features for f in features}))}

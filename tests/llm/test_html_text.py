@@ -31,7 +31,7 @@ def test_messages_give_exact_marginals():
 
 
 def test_held_out_elements(model):
-    forest = ht.Forest()
+    forest = ht.Forest(labelled=True)
     for page in labelled_pages(200, seed=9):
         ht.read_page(page, forest)
     keep = ht.marginals(forest, model.own(forest), model.links)[0] > 0.5
@@ -55,3 +55,14 @@ def test_odd_pages(spark, model):
     assert found.keys() == {1, None, 3, 4, 5} and found[1] == found[None] == ""
     assert len(found[5]) == 5 * 90000 - 1
     assert ht.with_main_text(pages.limit(0), model).count() == 0
+
+
+def test_pages_as_sites_write_them(model):
+    # Invented pages in the markup of a script loader, a blog and a news site.
+    loader = """<!DOCTYPE html><html><head><script data-main="scripts/main" src="require.js"></script></head>
+    <body data-main><div id="content" data-main="x"><h2>Tides</h2><p>The sea rises twice a day.</p></div></body></html>"""
+    blog = """<body class="home"><div class="navbar"><a href="/">Home</a></div><div class="post-content"><p>Bread needs time &mdash; and heat.</p>
+    <blockquote>Wait.</blockquote></div><div id="comments"><p>Great post!</p></div><div class="footer">All rights reserved</div></body>"""
+    news = """<body><header>The Daily</header><main><article><h1>Bridge opens</h1><p>It took <a href="/y">ten years</a>.</p></article></main>
+    <aside class="related"><a href="/z">More bridges</a></aside><div class="cookie-consent">We use cookies</div></body>"""
+    assert ht.main_texts([loader, blog, news], model) == ["Tides\nThe sea rises twice a day.", "Bread needs time — and heat.\nWait.", "Bridge opens\nIt took ten years."]
