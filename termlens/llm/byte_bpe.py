@@ -31,6 +31,9 @@ from termlens.llm.words import text_slices
 #: Bytes of a part that is encoded in one go.
 PART_BYTES = 1 << 13
 
+#: Pieces that the tokenizer encodes in one call.
+BATCH = 1 << 12
+
 #: Tokens that must agree at each end of a window, and the tokens on each side of a joint that the first window holds.
 AGREE, FIRST_WINDOW = 4, 16
 
@@ -80,9 +83,12 @@ class ByteBpe:
 
     def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
         """The ids of each piece on its own."""
-        short = [p.decode() for p in pieces if len(p) <= PART_BYTES]
-        found = iter(self.tokenizer.encode_batch_fast(short, add_special_tokens=False))
-        return [next(found).ids if len(p) <= PART_BYTES else self.encode_long(p).tolist() for p in pieces]
+        found = []
+        for low in range(0, len(pieces), BATCH):  # the library's results are large, so there are few at a time
+            some = pieces[low : low + BATCH]
+            short = iter(self.tokenizer.encode_batch_fast([p.decode() for p in some if len(p) <= PART_BYTES], add_special_tokens=False))
+            found += [next(short).ids if len(p) <= PART_BYTES else self.encode_long(p).tolist() for p in some]
+        return found
 
     def _learn(self, pieces: list[bytes]) -> None:
         ids = self.encode_pieces(pieces)
@@ -163,14 +169,17 @@ def _loaded(definition: str, special: bool = True) -> ByteBpe:
     return ByteBpe(definition, special)
 
 
-def with_token_ids(docs: DataFrame, tokenizer_json: str) -> DataFrame:
+def with_token_ids(docs: DataFrame, tokenizer_json: str, decoded: bool = False) -> DataFrame:
     """``docs`` with ``token_ids array<int>``, the ids of the whole ``text``.
 
+    With ``decoded`` there is also that column, the text that the ids decode to.
+
     The ids are those that the tokenizers library gives without special tokens
     around a text. Null and empty texts have no ids. All columns stay; one of
     the new name is replaced.
     """
-    docs = docs.drop("token_ids")
+    new = ["token_ids", "decoded"][: 1 + decoded]
+    docs = docs.drop(*new)
     names = docs.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,9 +188,10 @@ def with_token_ids(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             for low, high, data, bounds in text_slices(batch["text"]):
                 ids, offsets = bpe.encode(data, bounds)
                 lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*(batch[n].slice(low, high - low) for n in names), lists], [*names, "token_ids"])
+                found = [lists, bpe.decode(ids, offsets)] if decoded else [lists]
+                yield pa.RecordBatch.from_arrays([*(batch[n].slice(low, high - low) for n in names), *found], [*names, *new])
 
-    return docs.mapInArrow(encode, docs.withColumn("token_ids", F.lit(None).cast("array<int>")).schema)
+    return docs.mapInArrow(encode, docs.withColumns({c: F.lit(None).cast(t) for c, t in zip(new, ("array<int>", "string"))}).schema)
 
 
 def with_decoded_text(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -208,8 +218,7 @@ def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_path: str | Non
     """Digests of every document's ids, and of the text that they decode to."""
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
-    encoded = with_token_ids(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), definition)
-    return with_decoded_text(encoded.drop("text"), definition).select(
+    return with_token_ids(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"), definition, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

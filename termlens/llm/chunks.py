@@ -46,7 +46,7 @@ class ChunkMemory:
     called, and numbers begin at 0 again.
     """
 
-    def __init__(self, learn: Callable[[list[bytes]], None], forget: Callable[[], None], limit: int = 1 << 20):
+    def __init__(self, learn: Callable[[list[bytes]], None], forget: Callable[[], None], limit: int = 1 << 19):
         self.learn, self.forget, self.limit = learn, forget, limit
         self._clear()
 

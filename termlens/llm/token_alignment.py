@@ -34,7 +34,10 @@ from termlens.llm.staging import staged
 from termlens.llm.words import slice_hashes, text_slices
 
 #: Text bytes of a block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
+
+#: Words whose alignment a task remembers, about.
+REMEMBERED = 1 << 18
 
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 ADDED = {c: "long" for c in [*COUNTS, "n_best", "count_sum"]} | {"groups": "string"}
@@ -91,7 +94,7 @@ class Aligner:
         self.digits = Lists(np.uint8)
         digits = [b"%d," % i for i in range(max(len(self.a.lengths), len(texts)))]
         self.digits.extend(np.frombuffer(b"".join(digits), np.uint8), np.fromiter(map(len, digits), np.int64))
-        self.memory = ChunkMemory(self._learn, self._forget)
+        self.memory = ChunkMemory(self._learn, self._forget, REMEMBERED)
 
     def _forget(self) -> None:
         self.texts: list[str] = []
