@@ -19,6 +19,7 @@ from termlens.functions.casing import fold_key, java_fold_key
 from termlens.operators import search as S
 from termlens.operators import stats
 from termlens.operators.index import IndexBuild, idf_of, n_docs_value, postings
+from termlens.operators.pruned_search import pruned_batch_search
 from termlens.plans import jobs
 from termlens.session import fresh_dir
 from termlens.sources import layouts
@@ -333,6 +334,15 @@ def batch_search_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def pruned_search_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents of every logged query, scoring only documents that can be among them.
+
+    The part of the index that the log can reach is stored first, since it is read several times.
+    """
+    queries = log_queries(spark, folder)
+    return pruned_batch_search(jobs.checkpointed(_log_folded_index(corpus_build(spark, folder), queries)), queries)
+
+
 def documents_batch_search_log(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents of the document table for every logged query."""
     queries = log_queries(spark, folder)
@@ -343,8 +353,9 @@ def batch_search_saved_index(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents of every logged query against the imported saved index."""
     queries = log_queries(spark, folder)
     saved = jobs.import_saved(spark, table(spark, folder, "saved_index"), "index")
-    folded = S.fold_index(saved.select("term", "doc_id", "tfidf"))
-    return S.batch_search(folded, queries)
+    words = S.bag_words(S.query_bags(queries)).select("term_key").distinct()
+    reachable = saved.select("term", "doc_id", "tfidf").withColumn("term_key", fold_key(F.col("term"))).join(words, "term_key", "left_semi")
+    return S.batch_search(S.fold_index(reachable.drop("term_key")), queries)
 
 
 def query_matches(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -602,3 +613,14 @@ def refresh_index_with_new_files(spark: SparkSession, folder: str, t1=None, t2=N
     store_dir = fresh_dir(spark, "stored-index")
     refresh.create_stored_index(files, lines, store_dir, t1)
     return refresh.refresh_stored_index(files, lines, store_dir, t2)
+
+
+def withdraw_files_from_index(spark: SparkSession, folder: str, withdrawn: str = "/data/corpus/recipes/") -> DataFrame:
+    """Index the whole listing, then take the files whose path starts with ``withdrawn`` out of the stored index."""
+    from termlens.plans import refresh
+
+    files, lines = corpus(spark, folder)
+    latest = files.agg(F.unix_micros(F.max("landed_at")).alias("latest")).first().latest or 0
+    store_dir = fresh_dir(spark, "stored-index")
+    refresh.create_stored_index(files, lines, store_dir, latest)
+    return refresh.withdraw_files(lines, store_dir, withdrawn)

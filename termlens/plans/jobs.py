@@ -38,7 +38,7 @@ def table_build(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return IndexBuild(table_lines(docs, id_col, text_col), table_corpus_size(docs))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written once as a Parquet table in the shared folder and read back.
 
     This cuts the lineage like a checkpoint, but stores compressed columns, so
@@ -64,14 +64,14 @@ def count_terms_job(build: IndexBuild, out_path: str, reject_path: str | None =
     Returns ``term, doc_id, n`` for every pair, including pairs of documents
     whose names the text layout cannot carry (those go to ``reject_path``).
     """
-    counts = _checkpointed(build.counts)
+    counts = checkpointed(build.counts)
     _write_with_rejects(layouts.count_lines(counts), out_path, reject_path)
     return counts
 
 
 def term_frequency_job(build: IndexBuild, out_path: str, reject_path: str | None = None) -> DataFrame:
     """Log-scaled term frequency of each term in each document; save the TF layout."""
-    tf = _checkpointed(build.tf)
+    tf = checkpointed(build.tf)
     _write_with_rejects(layouts.tf_lines(tf), out_path, reject_path)
     return tf
 
@@ -81,7 +81,7 @@ def build_index_job(build: IndexBuild, out_path: str, reject_path: str | None =
 
     One plan from lines to weights: no TF table is written in between.
     """
-    index = _checkpointed(build.index)
+    index = checkpointed(build.index)
     _write_with_rejects(layouts.index_lines(index), out_path, reject_path)
     return index
 
@@ -128,7 +128,7 @@ def import_saved(
         raise ValueError(f"unknown mode {mode!r}")
     if table_path is None and quarantine_path is None:
         return layouts.valid_records(parsed, ["part_file", "line_no", *keys])
-    parsed = _checkpointed(parsed)
+    parsed = checkpointed(parsed)
     valid = layouts.valid_records(parsed, ["part_file", "line_no", *keys])
     if quarantine_path is not None:
         layouts.corrupt_records(parsed).write.mode("errorifexists").parquet(quarantine_path)
@@ -152,7 +152,7 @@ def resume_index_from_tf(
     written in the index layout; rerunning into a new path gives the same lines.
     """
     tf_table = import_saved(spark, tf_lines, "tf", quarantine_path=quarantine_path)
-    index = _checkpointed(tfidf(tf_table.select("term", "doc_id", "tf"), n_docs))
+    index = checkpointed(tfidf(tf_table.select("term", "doc_id", "tf"), n_docs))
     _write_with_rejects(layouts.index_lines(index), out_path, None)
     return index
 
@@ -166,7 +166,7 @@ def search_saved_index_job(
 ) -> DataFrame:
     """Score the documents of a saved index for ``words``; save ``doc<TAB>score`` lines."""
     index = import_saved(spark, index_lines, "index", quarantine_path=quarantine_path)
-    scores = _checkpointed(search(index.select("term", "doc_id", "tfidf"), query_words(spark, words)))
+    scores = checkpointed(search(index.select("term", "doc_id", "tfidf"), query_words(spark, words)))
     _write_with_rejects(layouts.score_lines(scores), out_path, None)
     return scores
 
@@ -188,7 +188,7 @@ def ranking_with_positions(ranking: DataFrame, tie_decimals: int | None = None)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
-    ordered = _checkpointed(
+    ordered = checkpointed(
         ordered.withColumn("_part", F.spark_partition_id()).withColumn(
             "_local", F.monotonically_increasing_id()
         )
@@ -221,7 +221,7 @@ def rank_saved_scores_job(
     rankings known to be small. Returns ``position, score, doc_id``.
     """
     scores = import_saved(spark, score_lines, "scores", quarantine_path=quarantine_path)
-    ranked = _checkpointed(ranking_with_positions(scores.select("doc_id", "score")))
+    ranked = checkpointed(ranking_with_positions(scores.select("doc_id", "score")))
     write_ranking_text(ranked, out_path, single_file)
     return ranked
 
@@ -240,7 +240,7 @@ def export_ranking_job(
     ``position`` is the line number in the written file. Returns ``position, line``.
     """
     scores = import_saved(spark, score_lines, "scores", quarantine_path=quarantine_path)
-    ranked = _checkpointed(ranking_with_positions(writable_ranking(scores.select("doc_id", "score"))))
+    ranked = checkpointed(ranking_with_positions(writable_ranking(scores.select("doc_id", "score"))))
     write_ranking_text(ranked, out_path)
     return ranking_lines(ranked)
 
@@ -277,7 +277,7 @@ def index_search_rank_job(
     write_index_table(build.index, index_path)
     index = spark.read.parquet(index_path)
     scores = search(index, query_words(spark, words))
-    ranked = _checkpointed(ranking_with_positions(scores, tie_decimals=TIE_DECIMALS))
+    ranked = checkpointed(ranking_with_positions(scores, tie_decimals=TIE_DECIMALS))
     write_ranking_text(ranked, out_path)
     return ranked
 
