@@ -624,3 +624,12 @@ def withdraw_files_from_index(spark: SparkSession, folder: str, withdrawn: str =
     store_dir = fresh_dir(spark, "stored-index")
     refresh.create_stored_index(files, lines, store_dir, latest)
     return refresh.withdraw_files(lines, store_dir, withdrawn)
+
+
+def index_lookup_by_term_range(
+    spark: SparkSession, folder: str, terms: Sequence[str | None] = ("Copyright", "license", "README")
+) -> DataFrame:
+    """Look up ``terms`` in the stored folded index, with the files and row groups that each lookup skips."""
+    from termlens.plans.lookup import look_up
+
+    return look_up(folded_term_index(spark, folder), terms, fresh_dir(spark, "lookup-rows"))

@@ -25,7 +25,7 @@ to a quarantine table with their file and line number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.functions.numbers import is_decimal, java_double_text
@@ -118,27 +118,26 @@ def corrupt_records(parsed: DataFrame) -> DataFrame:
 def read_text_lines(spark, paths) -> DataFrame:
     """Lines of saved text files as ``part_file, line_no, line``.
 
-    Each part file is read whole by one task (writers produce one bounded part
-    file per task) and split at CRLF, CR or LF, so ``line_no`` is the exact
-    0-based line number within the file. The empty piece after a final line
-    terminator is not a line.
+    Large files are read in splits, by as many tasks. The lines of each split are
+    counted first, so ``line_no`` is the exact 0-based line number within the
+    file. Lines end at CRLF, CR or LF; nothing after the last one is no line.
     """
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .load(paths)
-        .select(F.col("_metadata.file_name").alias("part_file"), F.col("value").alias("text"))
+    split = ["path", "start"]
+    lines = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(paths)
+        .select(
+            F.col("_metadata.file_name").alias("part_file"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("at"),  # rises by one from line to line of a split
+            F.col("value").alias("line"),
+        )
     )
-    pieces = files.select(
-        "part_file",
-        F.split(F.regexp_replace("text", F.lit("(?:\\r\\n|\\r|\\n)\\z"), F.lit("")),
-                "\\r\\n|\\r|\\n", -1).alias("lines"),
-        (F.col("text") == "").alias("is_empty"),
-    )
-    return pieces.where(~F.col("is_empty")).select(
-        "part_file", F.posexplode("lines").alias("line_no", "line")
-    ).withColumn("line_no", F.col("line_no").cast("bigint"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*split).agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    splits = splits.select(*split, (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return lines.join(splits, split).select("part_file", (F.col("at") + F.col("shift")).alias("line_no"), "line")
 
 
 # Document names a term layout cannot carry: they would read back differently.

@@ -15,9 +15,9 @@ versioned stores (:mod:`termlens.streaming.store`):
 
 Only keys touched by the batch are read back (semi-joins on the batch's own
 keys) and only changed rows are written. The TF-IDF weights of all rows
-depend on ``n_docs``, which changes whenever a document arrives, so the
-index is served as a view over the stores (:func:`current_index`) rather
-than rewritten per batch.
+depend on ``n_docs``, which changes whenever a document arrives, so they are
+not rewritten per batch: :func:`current_index` computes them from the stores, and
+:func:`store_index` writes them when a run ends.
 """
 
 from __future__ import annotations
@@ -140,6 +140,17 @@ def current_index(spark: SparkSession, state_dir: str) -> DataFrame:
     )
 
 
+def store_index(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Write the weights as of the last micro-batch to ``index/upto=<batch>``; returns the stored table.
+
+    Doing so again after a stop replaces the same folder.
+    """
+    last = store.last_batch(spark, _paths(state_dir)["counts"])
+    path = os.path.join(state_dir, "index", f"upto={last}")
+    current_index(spark, state_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def count_terms_stream(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
     """Run the count stream to the end of what has landed; return the stored counts."""
     query = start(spark, landing_dir, state_dir, with_index_parts=False)
@@ -148,7 +159,7 @@ def count_terms_stream(spark: SparkSession, landing_dir: str, state_dir: str) ->
 
 
 def index_stream(spark: SparkSession, landing_dir: str, state_dir: str) -> DataFrame:
-    """Run the index stream to the end of what has landed; return the current index."""
+    """Run the index stream to the end of what has landed; return the index as stored then."""
     query = start(spark, landing_dir, state_dir, with_index_parts=True)
     query.awaitTermination()
-    return current_index(spark, state_dir)
+    return store_index(spark, state_dir)
