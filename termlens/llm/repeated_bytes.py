@@ -1,15 +1,16 @@
 """Remove byte strings that already occur in an earlier document, by sorting suffixes.
 
-Suffixes are sorted only as deep as a match must be long. Sorting goes deep and
-shallow: first a multikey sort by the leading bytes, eight at a time, which
-tells most suffixes apart. What then still agrees shares a long prefix, and goes
-to blind tries: all suffixes of a group are compared with one of them, and the
-group branches only at bytes where some differ, so common bytes are never sorted.
+Suffixes are sorted only as deep as a match must be long. Sorting goes shallow,
+then deep: a multikey sort by the leading bytes tells most suffixes apart. What
+still agrees shares a long prefix and goes to blind tries, which store only where
+strings branch: a suffix follows the branches without looking at the bytes
+between them, and one comparison with the leaf it reaches shows where it belongs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,6 @@ from pyspark.sql import functions as F
 from termlens.llm.windows import SPANS, Segments, covered, repeated_spans, window_spans, with_spans
 from termlens.llm.words import mix, text_slices
 
-#: The minimiser of a string is the smallest hash among its runs of so many bytes, eight at most.
-MINIMISER_BYTES = 6
-
 #: Depth in bytes of the multikey sort.
 SHALLOW = 16
 
@@ -34,10 +32,22 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return out[: len(data)]
 
 
-def _symbols(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
-    """Bytes as symbols."""
+def _symbols(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
+    """Bytes as symbols, hashed ``width`` at a time."""
     at = np.arange(len(data) + 1)
-    return mix(_eights(data) >> np.uint64(64 - 8 * MINIMISER_BYTES)), bounds, at[:-1], at[1:], data.tobytes()
+    eights = _eights(data)
+    keys = eights >> np.uint64(8 * max(8 - width, 0))
+    for step in _steps(width)[1:]:
+        keys *= np.uint64(0x9E3779B97F4A7C15)
+        keys[: len(data) - step] ^= eights[step:]  # what reaches past the end belongs to no string
+        keys ^= keys >> np.uint64(32)
+    return mix(keys), bounds, at[:-1], at[1:], data.tobytes()
+
+
+def _steps(depth: int) -> list[int]:
+    """Where to read eight bytes each to see ``depth`` bytes; the last may overlap those before."""
+    last = max(depth - 8, 0)
+    return [*range(0, last, 8), last]
 
 
 def _split(groups: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +90,95 @@ def _hash_repeats(parts: list[np.ndarray]) -> np.ndarray:
     return np.sort(repeats).astype(np.int64)
 
 
+def _first_difference(eights: np.ndarray, steps: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The first bit in which two suffixes differ, or the number of bits if none does."""
+    differ = np.full(len(left), 64 * len(steps))
+    equal = np.arange(len(left))
+    for i, step in enumerate(steps):
+        bits = eights[left[equal] + step] ^ eights[right[equal] + step]
+        some = bits != 0
+        top = bits[some] & ~(bits[some] >> np.uint64(1))  # cannot round up to the next power of two
+        differ[equal[some]] = 64 * i + 64 - np.frexp(top.astype(np.float64))[1]
+        equal = equal[~some]
+    return differ
+
+
+class BlindTries:
+    """One trie for each group of suffixes, all grown together.
+
+    A trie knows the bit at which each node branches, and one suffix for each
+    leaf. Leaf ``i`` is written ``~i`` where a node may stand as well. Each round
+    sends all waiting suffixes down their tries. Those equal to the leaf that
+    they reach stay there; of the others, one for each edge adds a branch.
+    """
+
+    def __init__(self, eights: np.ndarray, steps: list[int], suffixes: np.ndarray, groups: np.ndarray):
+        self.eights, self.steps = eights, np.array(steps)
+        heads = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+        self.leaves, self.roots = suffixes[heads], ~np.arange(len(heads))
+        self.branch, self.child = np.empty(0, np.int64), np.empty((0, 2), np.int64)
+        self.leaf_of = np.zeros(len(suffixes), np.int64)
+        self.leaf_of[heads] = np.arange(len(heads))
+        waiting = np.delete(np.arange(len(suffixes)), heads)
+        while len(waiting):
+            waiting = self._insert(waiting, suffixes[waiting], groups[waiting])
+
+    def _bit(self, suffixes: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        return ((self.eights[suffixes + self.steps[bit >> 6]] >> (63 - (bit & 63)).astype(np.uint64)) & np.uint64(1)).astype(np.int64)
+
+    def _descend(self, suffixes: np.ndarray, groups: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Follow branches before bit ``limit``: the node or leaf reached, and the edge to it."""
+        node, edge = self.roots[groups], ~groups
+        going = np.flatnonzero(node >= 0)
+        while len(going := going[self.branch[node[going]] < limit[going]]):
+            at = node[going]
+            side = self._bit(suffixes[going], self.branch[at])
+            node[going], edge[going] = self.child[at, side], 2 * at + side
+            going = going[node[going] >= 0]
+        return node, edge
+
+    def _insert(self, waiting: np.ndarray, suffixes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """One round; returns those that still wait."""
+        node, _ = self._descend(suffixes, groups, np.full(len(waiting), 64 * len(self.steps)))
+        differ = _first_difference(self.eights, self.steps, suffixes, self.leaves[~node])
+        new = differ < 64 * len(self.steps)
+        self.leaf_of[waiting[~new]] = ~node[~new]
+        waiting, suffixes, groups, differ = waiting[new], suffixes[new], groups[new], differ[new]
+        node, edge = self._descend(suffixes, groups, differ)
+        edge, pick = np.unique(edge, return_index=True)
+        leaf, at = len(self.leaves) + np.arange(len(pick)), len(self.branch) + np.arange(len(pick))
+        side = self._bit(suffixes[pick], differ[pick])
+        below = np.stack([node[pick], node[pick]], axis=1)
+        below[np.arange(len(pick)), side] = ~leaf
+        top = edge < 0
+        self.roots[~edge[top]] = at[top]
+        self.child.reshape(-1)[edge[~top]] = at[~top]
+        self.child, self.branch = np.concatenate([self.child, below]), np.append(self.branch, differ[pick])
+        self.leaves = np.append(self.leaves, suffixes[pick])
+        self.leaf_of[waiting[pick]] = leaf
+        return np.delete(waiting, pick)
+
+    def ranks(self) -> np.ndarray:
+        """For each suffix, the rank of its leaf: trie by trie, and in each from left to right."""
+        order = np.argsort(self.branch, kind="stable")
+        levels = np.split(order, np.flatnonzero(np.diff(self.branch[order])) + 1)
+        size, begin, rank = np.ones(len(self.branch) + 1, np.int64), np.zeros(len(self.branch), np.int64), np.zeros(len(self.leaves), np.int64)
+        for at in reversed(levels):  # nodes branch after their parents; a leaf reads the last entry, 1
+            size[at] = size[np.maximum(self.child[at], -1)].sum(axis=1)
+
+        def put(node: np.ndarray, start: np.ndarray) -> None:
+            inner = node >= 0
+            begin[node[inner]], rank[~node[~inner]] = start[inner], start[~inner]
+
+        sizes = size[np.maximum(self.roots, -1)]
+        put(self.roots, np.cumsum(sizes) - sizes)
+        for at in levels:
+            left, right = self.child[at].T
+            put(left, begin[at])
+            put(right, begin[at] + size[np.maximum(left, -1)])
+        return rank[self.leaf_of]
+
+
 def equal_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """``(suffixes, groups)`` of those that share their first ``depth`` bytes with another.
 
@@ -87,28 +186,19 @@ def equal_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[
     them. The result is in suffix order, equal prefixes in groups 0, 1, 2, ...
     """
     eights = _eights(data)
-    last = max(depth - 8, 0)
     if depth < 8:
         eights >>= np.uint64(8 * (8 - depth))
-    steps = [*range(0, last, 8), last]  # the last eight bytes may overlap those before
-
-    suffixes = suffixes[_hash_repeats([eights[suffixes + step] for step in {steps[0], steps[len(steps) // 2], last}])]
+    steps = _steps(depth)
+    suffixes = suffixes[_hash_repeats([eights[suffixes + step] for step in {steps[0], steps[len(steps) // 2], steps[-1]}])]
     groups = np.zeros(len(suffixes), np.int64)
     for step in [s for s in steps if s < SHALLOW]:
         order, groups = _split(groups, eights[suffixes + step])
         suffixes, groups = _shared(suffixes[order], groups)
-
-    for step in [s for s in steps if s >= SHALLOW]:
-        if not len(suffixes):
-            break
-        keys = eights[suffixes + step]
-        head = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
-        differs = keys != keys[head][groups]
-        branches = np.zeros(len(head), bool)
-        branches[groups[differs]] = True
-        if branches.any():  # only groups with a branch here are ordered by these bytes
-            order, groups = _split(groups, np.where(branches[groups], keys, np.uint64(0)))
-            suffixes, groups = _shared(suffixes[order], groups)
+    deep = [s for s in steps if s >= SHALLOW]
+    if deep and len(suffixes):
+        ranks = BlindTries(eights, deep, suffixes, groups).ranks()
+        order = np.argsort(ranks, kind="stable")
+        suffixes, groups = _shared(suffixes[order], ranks[order])
     return suffixes, groups
 
 
@@ -129,7 +219,8 @@ def string_spans(docs: DataFrame, size: int) -> DataFrame:
             repeated[window] = doc > earliest[groups]
         return window_spans(runs, np.arange(len(runs.windows)), repeated, size)
 
-    return repeated_spans(docs, _symbols, size, min(MINIMISER_BYTES, size), b"", False, find)
+    width = (size + 1) // 2  # long enough to be rare, so that most strings need not travel
+    return repeated_spans(docs, partial(_symbols, width=width), size, width, b"", False, find, count_first=True)
 
 
 def remove_repeated_strings(docs: DataFrame, size: int = 50) -> DataFrame:

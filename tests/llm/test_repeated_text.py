@@ -100,3 +100,16 @@ def test_equal_prefixes_are_sorted_and_complete(depth):
     assert len(suffixes) == sum(t in wanted for t in texts)
     assert [texts[i] for i in suffixes] == sorted(texts[i] for i in suffixes)
     assert len({(texts[i], g) for i, g in zip(suffixes, groups, strict=True)}) == len(wanted) == (groups[-1] + 1 if len(groups) else 0)
+
+
+@pytest.mark.parametrize("letters", [2, 20])
+def test_tries_order_like_a_plain_sort(letters):
+    rng = np.random.default_rng(letters)
+    heads = [bytes(rng.integers(97, 123, 16).astype(np.uint8)) for _ in range(5)]
+    tails = [bytes(rng.integers(97, 97 + letters, 34).astype(np.uint8)) for _ in range(150)]
+    tails += [t[:k] + b"z" * (34 - k) for t in tails[:4] for k in range(34)]  # one long ladder of branches
+    texts = [heads[rng.integers(5)] + tails[rng.integers(len(tails))] for _ in range(3000)]
+    suffixes, groups = equal_prefixes(np.frombuffer(b"".join(texts), np.uint8), np.arange(len(texts)) * 50, 50)
+    wanted = sorted(t for t in texts if texts.count(t) > 1)
+    assert [texts[i // 50] for i in suffixes] == wanted
+    assert groups.tolist() == np.cumsum([False, *(a != b for a, b in zip(wanted, wanted[1:], strict=False))]).tolist()
