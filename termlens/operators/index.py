@@ -99,6 +99,13 @@ class IndexBuild:
     lines: DataFrame
     n_docs: DataFrame
 
+    @classmethod
+    def from_counts(cls, counts: DataFrame, n_docs: DataFrame) -> "IndexBuild":
+        """A build that starts from ``term, doc_id, n`` and needs no lines."""
+        build = cls(None, n_docs)
+        build.__dict__["counts"] = counts
+        return build
+
     @cached_property
     def tokens(self) -> DataFrame:
         return tokenize(self.lines)
