@@ -8,7 +8,8 @@ text is.
 
 Embeddings start from how often a word's documents are toxic in one part of the
 sample; the network is then trained on the other part. The threshold that
-separates best differs by language. Scores are shifted by it, so that one cut,
+separates best differs by language, and is set from all labelled documents, not
+from the sample, so a rare language keeps its own as the corpus grows. Scores are shifted by it, so that one cut,
 ``THRESHOLD``, is right for every language. The language is guessed from common
 words of the text itself.
 """
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.llm.words import letters, slice_hashes, text_slices, word_bounds
@@ -113,13 +114,28 @@ class ToxicityModel:
         counts = _sums((found[:, None] == np.arange(1, len(COMMON_WORDS) + 1)).astype(np.int64), bounds)
         return np.where(counts.any(axis=1), counts.argmax(axis=1) + 1, 0)
 
+    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Logit and language of each text; null counts as empty."""
+        logits, languages, tables = [np.empty(0)], [np.empty(0, np.int64)], self.tables()
+        for slots, bounds in word_slots(texts):
+            logits.append(self.responses(slots, bounds, tables)[0] @ self.weights + self.bias)
+            languages.append(self.languages(slots, bounds))
+        return np.concatenate(logits), np.concatenate(languages)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """Between 0 and 1 for each text; null counts as empty."""
-        found, tables = [np.empty(0)], self.tables()
-        for slots, bounds in word_slots(texts):
-            logits = self.responses(slots, bounds, tables)[0] @ self.weights + self.bias
-            found.append(_sigmoid(logits - self.thresholds[self.languages(slots, bounds)] + np.log(THRESHOLD / (1 - THRESHOLD))))
-        return np.concatenate(found)
+        logits, languages = self.logits(texts)
+        return _sigmoid(logits - self.thresholds[languages] + np.log(THRESHOLD / (1 - THRESHOLD)))
+
+    def set_thresholds(self, languages: np.ndarray, logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> None:
+        """Separate best in each language with 20 toxic documents, and in all others as in the whole."""
+        if not 0 < toxic.sum() < len(toxic):
+            return
+        self.thresholds[:] = _best_threshold(logits, toxic, weights)
+        for i in range(len(self.thresholds)):
+            some = languages == i
+            if (weights * toxic)[some].sum() >= 20:
+                self.thresholds[i] = _best_threshold(logits[some], toxic[some], weights[some])
 
 
 def _joined(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -141,12 +157,12 @@ def _best_threshold(logits: np.ndarray, toxic: np.ndarray, weights: np.ndarray)
     return float((logits[order][i] + logits[order][min(i + 1, len(order) - 1)]) / 2)
 
 
-def fit(slots: list[np.ndarray], toxic: np.ndarray, weights: np.ndarray, epochs: int = 6, seed: int = 0) -> ToxicityModel:
+def fit(slots: list[np.ndarray], toxic: np.ndarray, first: np.ndarray, epochs: int = 6, seed: int = 0) -> ToxicityModel:
     """Train on documents given by the slots of their words, a row for each word.
 
-    ``weights`` say how many documents of the corpus each one stands for; only
-    the thresholds depend on them. Without documents of both classes the model
-    scores everything low.
+    ``first`` marks those that only say how toxic words are. The thresholds are
+    still to be set; until then the model scores everything low, and for good if
+    a part lacks documents of one class.
     """
     rng = np.random.default_rng(seed)
     model = ToxicityModel(
@@ -154,11 +170,10 @@ def fit(slots: list[np.ndarray], toxic: np.ndarray, weights: np.ndarray, epochs:
         [rng.normal(0, 0.1, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS],
         np.full(len(WIDTHS) * FILTERS, 0.1, np.float32), 0.0, np.full(len(COMMON_WORDS) + 1, 20.0),
     )
-    if not 0 < toxic.sum() < len(toxic):
+    if any(not 0 < toxic[part].sum() < part.sum() for part in (first, ~first)):
         return model
 
     # One part of the sample says how toxic the documents of a word are.
-    first = rng.random(len(toxic)) < 0.6
     counts = np.zeros((2, 1 << SLOT_BITS))
     for i in np.flatnonzero(first):
         counts[int(toxic[i])][np.unique(slots[i])] += 1
@@ -170,16 +185,8 @@ def fit(slots: list[np.ndarray], toxic: np.ndarray, weights: np.ndarray, epochs:
     # The other trains the network, each step moving only what the largest responses came from.
     rest = np.flatnonzero(~first)
 
-    def logits_of(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Logits and languages of documents of the sample."""
-        found = [(np.empty(0), np.empty(0, np.int64))]
-        tables = model.tables()
-        for part in np.array_split(some, len(some) // 512 + 1):
-            own, bounds = _joined([slots[i] for i in part])
-            found.append((model.responses(own, bounds, tables)[0] @ model.weights + model.bias, model.languages(own, bounds)))
-        return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
-
-    begin = logits_of(rest)[0]
+    tables = model.tables()
+    begin = np.concatenate([model.responses(*_joined([slots[i] for i in part]), tables)[0] @ model.weights for part in np.array_split(rest, len(rest) // 512 + 1)])
     model.weights *= 2 / max(begin.std(), 0.1)
     model.bias = float(np.log(toxic.mean() / (1 - toxic.mean())) - 2 * begin.mean() / max(begin.std(), 0.1))
     speed = [np.full_like(x, 1e-2) for x in (model.words, *model.filters, model.weights)]
@@ -209,13 +216,6 @@ def fit(slots: list[np.ndarray], toxic: np.ndarray, weights: np.ndarray, epochs:
             bias_speed += float(error.sum()) ** 2
             model.bias -= 0.02 * float(error.sum()) / bias_speed**0.5
     model.training = False
-
-    logits, language = logits_of(rest)
-    model.thresholds[:] = _best_threshold(logits, toxic[rest], weights[rest])
-    for i in range(len(COMMON_WORDS) + 1):
-        some = language == i
-        if toxic[rest][some].sum() >= 20:
-            model.thresholds[i] = _best_threshold(logits[some], toxic[rest][some], weights[rest][some])
     return model
 
 
@@ -224,8 +224,33 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def _says_words() -> Column:
+    """The part of the documents from which only the toxicity of words is learnt."""
+    return F.pmod(F.xxhash64(F.lit("words"), F.col("doc_id").cast("long")), F.lit(5)) < 3
+
+
+def _set_thresholds(model: ToxicityModel, docs: DataFrame, labels: DataFrame) -> None:
+    """Set thresholds from counts by language, logit and label, over all of ``docs`` with a label."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logits, languages = shared.value.logits(batch["text"])
+            steps = np.round(np.clip(logits, -30, 30) * 50).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(languages), pa.array(steps)], ["doc_id", "language", "step"])
+
+    found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(bins, "doc_id long, language long, step int").join(labels, "doc_id")
+    counts = found.groupBy("language", "step", F.col("toxic").cast("long").alias("toxic")).count().toArrow().sort_by([("language", "ascending"), ("step", "ascending"), ("toxic", "ascending")])
+    language, step, toxic, count = (c.to_numpy() for c in counts.columns)
+    model.set_thresholds(language, step / 50, toxic, count)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit on a sample of the documents that ``labels`` (``doc_id, toxic``) marks, at most about ``per_class`` of each class."""
+    """Fit on a sample of the documents that ``labels`` (``doc_id, toxic``) marks, at most about ``per_class`` of each class.
+
+    Thresholds come from all marked documents but those that :func:`held_out`
+    names and those that taught the toxicity of words.
+    """
     labels = labels.where(~held_out() & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counts = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
     part = {k: min(1.0, per_class / n) for k, n in counts.items()}
@@ -235,14 +260,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s[a:b].astype(np.uint16).tobytes() for s, at in word_slots(batch["text"]) for a, b in zip(at[:-1], at[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], pa.array(found, pa.binary())], ["doc_id", "toxic", "slots"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], batch["first"], pa.array(found, pa.binary())], ["doc_id", "toxic", "first", "slots"])
 
     rows = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", F.col("toxic").cast("int").alias("toxic"))), "doc_id")
-    rows = rows.select(F.col("doc_id").cast("long"), "toxic", "text").mapInArrow(encode, "doc_id long, toxic int, slots binary").toArrow().sort_by("doc_id")
+    rows = rows.select(F.col("doc_id").cast("long"), "toxic", _says_words().cast("int").alias("first"), "text").mapInArrow(encode, "doc_id long, toxic int, first int, slots binary").toArrow().sort_by("doc_id")
     toxic = rows["toxic"].to_numpy().astype(np.int64)
     slots = [np.frombuffer(x, np.uint16).reshape(-1, 1 + len(STEM_BYTES)) for x in rows["slots"].to_pylist()]
-    weights = np.array([1 / part.get(0, 1.0), 1 / part.get(1, 1.0)])[toxic] if len(toxic) else np.empty(0)
-    return fit(slots, toxic, weights)
+    model = fit(slots, toxic, rows["first"].to_numpy().astype(bool))
+    _set_thresholds(model, docs.where(~held_out() & ~_says_words()), labels)
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
