@@ -98,20 +98,18 @@ def start(
     landing_dir: str,
     state_dir: str,
     with_index_parts: bool,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> StreamingQuery:
     """Start the merge stream over everything landed so far and keep progress in ``state_dir``.
 
     Runs with ``availableNow``: every file present at start is processed, in
     micro-batches of ``files_per_batch`` landing files, and the query stops.
+    With None all of them are one micro-batch: each has a fixed cost, and one
+    landing may consist of many files.
     Rerunning with the same ``state_dir`` resumes after the last committed batch.
     """
     paths = _paths(state_dir)
-    stream = (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    stream = store.landed_files(spark, LANDING_SCHEMA, files_per_batch).parquet(landing_dir)
     return (
         stream.writeStream.foreachBatch(lambda df, bid: merge_batch(df, bid, state_dir, with_index_parts))
         .option("checkpointLocation", paths["_progress"])
