@@ -77,16 +77,19 @@ def test_log_index_equals_the_full_index_on_log_words(spark, data_dir):
 def test_a_table_in_one_row_group_is_tokenized_by_several_tasks(spark, scratch_dir):
     from pyspark.sql import functions as F
 
-    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    # the test's table is small, so what counts as a task's share must be too
+    keys = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
     spark.range(4000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("line")).coalesce(1).write.parquet(scratch_dir + "/t")
     rows = spark.read.parquet(scratch_dir + "/t")
     files = rows.select(F.col("id").alias("file_id"), F.concat(F.lit("/a/"), "id").alias("path"))
     lines = rows.select(F.col("id").alias("file_id"), F.lit(0).alias("byte_offset"), "line")
-    old = spark.conf.get(key)
-    spark.conf.set(key, "16k")
+    old = {k: spark.conf.get(k) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
     try:
         for build in (jobs.table_build(rows, "id", "line"), jobs.listing_build(files, lines)):
             tasks = build.lines.groupBy(F.spark_partition_id().alias("task")).count().collect()
             assert len(tasks) > 4 and sum(t["count"] for t in tasks) == 4000
     finally:
-        spark.conf.set(key, old)
+        for k, v in old.items():
+            spark.conf.set(k, v)
