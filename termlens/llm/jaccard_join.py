@@ -1,17 +1,15 @@
 """Link documents whose sets of word n-grams have a high Jaccard similarity.
 
-Two sets can only be that similar if, under any one order of all n-grams, their
-first few n-grams have some in common. One order alone lets many pairs through,
-so the filters of several orders are intersected before any pair is compared:
-
-1. Every set sends the beginning of its n-grams under each order to tasks that
-   count how many sets hold an n-gram there. The orders are by hash, from below
-   and from above.
-2. Of this beginning, a similar pair shares so many n-grams that it also shares
-   one of the rarest few. Sets whose rarest few are all unique drop out.
-3. The others are grouped by what they share, under each order on its own.
-   Only sets that lie in one group under all orders are candidates.
-4. Candidates are compared exactly, in groups of bounded size.
+Two sets can only be that similar if they differ in few n-grams. An order of all
+n-grams is cut into more stretches than that, so most stretches of a similar pair
+are equal throughout. Prefix filters under several orders use this:
+
+1. Under each order, every set sends its fullest stretches, so many that a similar
+   pair shares one of them. A stretch is one hash, however many n-grams it holds.
+2. Sets that share a stretch are linked. A stretch holds several n-grams, so
+   passages that are merely common hardly ever link two sets, however many texts there are.
+3. Only sets that links connect under all orders are candidates. They are compared
+   exactly, in groups of bounded size.
 
 Equal sets count as one throughout, so exact copies cost nothing.
 """
@@ -19,6 +17,7 @@ Equal sets count as one throughout, so exact copies cost nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +28,10 @@ from termlens.llm.components import components
 from termlens.llm.staging import staged
 from termlens.llm.words import folded, mix, shingles, slice_hashes, text_slices, word_bounds
 
-#: Text bytes for which one task counts n-grams.
+#: Text bytes for which one task compares stretches.
 BUCKET_BYTES = 8 << 20
 
-#: Bits of a set's key that travel with its n-grams; with the turn they fill five bytes.
+#: Bits of a set's key that travel with its stretches; with the turn they fill five bytes.
 KEY_BITS = 39
 
 #: Candidates compared in one task hold about this many n-grams together.
@@ -62,17 +61,39 @@ def least_overlap(size: int | np.ndarray, percent: int) -> int | np.ndarray:
     return -(-percent * size // 100)
 
 
-def beginning(size: int | np.ndarray, percent: int) -> tuple[int | np.ndarray, int | np.ndarray]:
-    """How many n-grams a set sends under one order, and how many of the rarest of them decide.
+def most_different(size: int, percent: int) -> int:
+    """In how many n-grams a set of ``size`` differs at most from any set similar enough."""
+    return (size + 100 * size // percent) * (100 - percent) // (100 + percent)
 
-    Similar sets share ``k`` n-grams within the first ``size - overlap + k`` of
-    each. ``k`` grows with the size, so the smaller partner's counts.
-    """
-    def shared(m):
-        return np.maximum(1, (100 - percent) * m // 125)
 
-    sent = np.minimum(size, size - least_overlap(size, percent) + shared(size))
-    return sent, np.maximum(1, sent - shared(least_overlap(size, percent)) + 1)
+@cache
+def _cuts(band: int, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """``(most different, cuts, salts)`` for pairs whose smaller set has from ``2**band`` to ``2**(band + 1) - 1`` n-grams."""
+    most = most_different((2 << band) - 1, percent)
+    parts = most + most // 4 + 3
+    cuts = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+    return most, cuts, mix(np.arange(parts, dtype=np.uint64) + (np.uint64(band) << np.uint64(40)))
+
+
+def stretches(own: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of stretches of a set's sorted n-grams; any set similar enough, but not equal, has one of them too.
+
+    Of two sets' stretches, at most as many differ as n-grams do. So if each
+    sends one more than that, by the same ranking, they share one. The fullest rank first.
+    """
+    most = most_different(len(own), percent)
+    if not most:
+        return np.empty(0, np.uint64)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(own), dtype=np.uint64)])
+    found = []
+    for band in range(int(least_overlap(len(own), percent)).bit_length() - 1, len(own).bit_length()):
+        limit, cuts, salts = _cuts(band, percent)
+        ends = np.concatenate([[0], np.searchsorted(own, cuts), [len(own)]])
+        hashes = mix(np.diff(total[ends]) + salts)
+        rank = np.minimum(np.diff(ends), 255).astype(np.uint64) << np.uint64(56) | hashes >> np.uint64(8)
+        last = len(rank) - min(most, limit) - 1
+        found.append(hashes[np.argpartition(rank, last)[last:]])
+    return np.concatenate(found)
 
 
 def similar_sets(sizes: np.ndarray, grams: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
@@ -133,102 +154,70 @@ def _short(keys: np.ndarray) -> np.ndarray:
     return keys.view(np.uint64) >> np.uint64(64 - KEY_BITS)
 
 
-def _shared_grams(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
-    """``short, turn, gram, holders``: n-grams in a set's beginning that other sets have in theirs.
+def _shared_stretches(docs: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+    """``turn, a, b``: short keys of sets that share a stretch under an order, each linked to the smallest that has it.
 
-    An n-gram takes nine bytes on the way, however many buckets there are: 32
+    A stretch takes nine bytes on the way, however many buckets there are: 32
     bits of its hash within the bucket, and the short key of its set with the
-    turn. Should two n-grams agree in these bits, they only make candidates that are compared later.
+    turn. Should two stretches agree in these bits, they only make candidates that are compared later.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()
-        keys, grams, counts, waiting = [], [], [], 0
+        keys, found, waiting = [], [], 0
 
         def rows() -> pa.RecordBatch:
-            gram = np.concatenate(grams)
             short = _short(np.array(keys, np.int64)) << np.uint64(1)
-            owner = np.repeat(np.stack([short, short + np.uint64(1)], axis=1).ravel(), counts)
-            gram = mix(gram)
-            bucket = ((gram >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+            owner = np.repeat(np.stack([short, short + np.uint64(1)], axis=1).ravel(), [len(x) for x in found])
+            every = np.concatenate(found)
+            bucket = ((every >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-            low = (gram[order] & np.uint64(0xFFFFFFFF)).astype("<u4")
+            low = (every[order] & np.uint64(0xFFFFFFFF)).astype("<u4")
             own = owner[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
             packed = [low[i:j].tobytes() + own[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
-            return pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts[:-1]].astype(np.int32)), pa.array(packed, pa.binary())], ["bucket", "grams"])
+            return pa.RecordBatch.from_arrays([pa.array(bucket[order][cuts[:-1]].astype(np.int32)), pa.array(packed, pa.binary())], ["bucket", "stretches"])
 
         for batch in batches:
             for _, key, own in text_sets(batch["text"], n):
-                if not len(own) or key in sent:
+                if not most_different(len(own), percent) or key in sent:
                     continue
                 sent.add(key)
-                length = int(beginning(len(own), percent)[0])
                 keys.append(key)
-                grams += [own[:length], own[len(own) - length :]]
-                counts += [length, length]
-                waiting += 2 * length
+                # The second order begins with the other half of the hash.
+                found += [stretches(own, percent), stretches(np.sort(own << np.uint64(32) | own >> np.uint64(32)), percent)]
+                waiting += len(found[-1]) + len(found[-2])
                 if waiting > 1 << 20:
                     yield rows()
-                    keys, grams, counts, waiting = [], [], [], 0
-        if grams:
+                    keys, found, waiting = [], [], 0
+        if found:
             yield rows()
 
-    def count(group: pa.Table) -> pa.Table:
-        pieces = [(np.frombuffer(x, np.uint8), len(x) // 9) for x in group["grams"].to_pylist()]
-        gram = np.concatenate([x[: 4 * k].view("<u4") for x, k in pieces]).astype(np.uint64)
-        owner = np.zeros((len(gram), 8), np.uint8)
+    def link(group: pa.Table) -> pa.Table:
+        pieces = [(np.frombuffer(x, np.uint8), len(x) // 9) for x in group["stretches"].to_pylist()]
+        stretch = np.concatenate([x[: 4 * k].view("<u4") for x, k in pieces]).astype(np.uint64)
+        owner = np.zeros((len(stretch), 8), np.uint8)
         owner[:, :5] = np.concatenate([x[4 * k :].reshape(-1, 5) for x, k in pieces])
         owner = owner.view("<u8")[:, 0]
-        gram = gram << np.uint64(1) | owner & np.uint64(1)  # n-grams count within their turn
-        order = np.lexsort([owner, gram])
-        gram, owner = gram[order], owner[order]
-        first = np.append(True, gram[1:] != gram[:-1])
-        new = first | np.append(True, owner[1:] != owner[:-1])  # one set may come from several tasks
-        gram, owner = gram[new], owner[new]
-        run = np.cumsum(first[new]) - 1
-        holders = np.bincount(run)[run]
-        keep = holders > 1
-        gram, owner = gram[keep].astype(np.int64), owner[keep].astype(np.int64)
-        return pa.table({"short": owner >> 1, "turn": (owner & 1).astype(np.int32), "gram": (gram >> 1) + (group["bucket"][0].as_py() << 32), "holders": holders[keep].astype(np.int32)})
-
-    return docs.select("text").mapInArrow(send, "bucket int, grams binary").groupBy("bucket").applyInArrow(count, "short long, turn int, gram long, holders int")
-
-
-def _candidates(shared: DataFrame, sets: DataFrame, percent: int, parts: int) -> DataFrame:
-    """``set_key, size, group_0, group_1``: sets that may have a partner, and their group under each order."""
+        stretch = stretch << np.uint64(1) | owner & np.uint64(1)  # each order has its own
+        order = np.lexsort([owner, stretch])
+        stretch, owner = stretch[order], owner[order].astype(np.int64)
+        first = np.flatnonzero(np.append(True, stretch[1:] != stretch[:-1])[: len(stretch)])
+        smallest = np.repeat(owner[first], np.diff(np.append(first, len(stretch))))
+        pairs = np.unique(np.stack([smallest, owner], axis=1)[smallest != owner], axis=0)
+        return pa.table({"turn": (pairs[:, 0] & 1).astype(np.int32), "a": pairs[:, 0] >> 1, "b": pairs[:, 1] >> 1})
+
+    return docs.select("text").mapInArrow(send, "bucket int, stretches binary").groupBy("bucket").applyInArrow(link, "turn int, a long, b long")
+
 
-    def rarest(group: pa.Table, keys: pa.Table) -> pa.Table:
-        # Short keys get their sets back. Sets that share one all get its n-grams.
-        known = np.argsort(keys["short"].to_numpy())
-        short, full, size = (keys[c].to_numpy()[known] for c in ("short", "set_key", "size"))
-        wanted = group["short"].to_numpy()
-        low, high = np.searchsorted(short, wanted), np.searchsorted(short, wanted, "right")
-        row = np.repeat(np.arange(len(wanted)), high - low)
-        at = np.arange(len(row)) - np.repeat(np.cumsum(high - low) - high, high - low)
-        key, size = full[at], size[at]
-        turn, gram, holders = (group[c].to_numpy()[row] for c in ("turn", "gram", "holders"))
-
-        sent, deciding = beginning(size, percent)
-        order = np.lexsort([gram, holders, turn, key])
-        key, turn, gram, sent, deciding, size = (x[order] for x in (key, turn, gram, sent, deciding, size))
-        begin = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (turn[1:] != turn[:-1]))[: len(key)])
-        count = np.diff(np.append(begin, len(key)))
-        place = np.arange(len(key)) - np.repeat(begin, count)
-        keep = place < deciding - (sent - np.repeat(count, count))  # the rarest are those that no other set has
-        return pa.table({"set_key": key[keep], "size": size[keep], "turn": turn[keep], "gram": gram[keep]})
-
-    short = F.shiftrightunsigned("set_key", 64 - KEY_BITS)
-    sets = sets.where("size > 0").select("set_key", "size").distinct().withColumn("short", short)
-    found = shared.groupBy((F.col("short") % parts).alias("part")).cogroup(sets.groupBy((F.col("short") % parts).alias("of")))
-    chosen = staged(found.applyInArrow(rarest, "set_key long, size long, turn int, gram long"), "candidate-grams")
-    found = chosen.groupBy("set_key", "size").agg(F.count_distinct("turn").alias("turns")).where(F.col("turns") == ORDERS).drop("turns")
+def _candidates(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """``set_key, size, group_0, group_1``: sets that may have a partner, and their group under each order."""
+    shared = staged(shared, "shared-stretches")
+    found = sets.where("size > 0").select("set_key", "size").distinct().withColumn("short", F.shiftrightunsigned("set_key", 64 - KEY_BITS))
     for turn in range(ORDERS):
-        of_turn = chosen.where(F.col("turn") == turn)
-        smallest = of_turn.groupBy("gram").agg(F.min("set_key").alias("b"))
-        groups = components(of_turn.join(smallest, "gram").select(F.col("set_key").alias("a"), "b").distinct())
-        found = found.join(groups.select(F.col("node").alias("set_key"), F.col("root").alias(f"group_{turn}")), "set_key")
-    return found
+        groups = components(shared.where(F.col("turn") == turn).select("a", "b"))
+        found = found.join(groups.select(F.col("node").alias("short"), F.col("root").alias(f"group_{turn}")), "short")
+    return found.drop("short")
 
 
 def _links(docs: DataFrame, candidates: DataFrame, n: int, percent: int) -> DataFrame:
@@ -248,17 +237,18 @@ def _links(docs: DataFrame, candidates: DataFrame, n: int, percent: int) -> Data
         sent: set[int] = set()
         for batch in batches:
             rows = []
-            for _, key, own in text_sets(batch["text"], n):
+            for row, key, own in text_sets(batch["text"], n):
                 place = key % (1 << FILTER_BITS)
                 if len(own) and key not in sent and bitmap[place // 32] >> (place % 32) & 1:
                     sent.add(key)
-                    rows.append((key, own.tobytes()))
+                    rows.append((key, row))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows], pa.int64()), pa.array([g for _, g in rows], pa.binary())], ["set_key", "grams"])
+                keys, places = zip(*rows, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch["text"].take(pa.array(places))], ["set_key", "text"])
 
     def compare(group: pa.Table) -> pa.Table:
         keys, first = np.unique(group["set_key"].to_numpy(), return_index=True)
-        grams = [np.frombuffer(group["grams"][int(i)].as_py(), np.uint64) for i in first]
+        grams = [own for _, _, own in text_sets(group["text"].take(pa.array(first)), n)]  # a text is shorter than its hashes
         sizes = np.fromiter(map(len, grams), np.int64, len(grams))
         links = list(similar_sets(sizes, np.concatenate(grams), percent))
         a, b = np.array(links, np.int64).reshape(-1, 2).T
@@ -266,10 +256,10 @@ def _links(docs: DataFrame, candidates: DataFrame, n: int, percent: int) -> Data
 
     # A group too large for one task is cut into blocks, and every two blocks meet in a task.
     block = F.pmod(F.hash("set_key"), F.col("blocks"))
-    sets = docs.select("text").mapInArrow(fetch, "set_key long, grams binary").join(candidates, "set_key")
+    sets = docs.select("text").mapInArrow(fetch, "set_key long, text string").join(candidates, "set_key")
     sets = sets.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0)))))
     where = [*groups, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return sets.select(*where, "set_key", "grams").groupBy(*groups, "low", "high").applyInArrow(compare, "a long, b long")
+    return sets.select(*where, "set_key", "text").groupBy(*groups, "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def linked_sets(docs: DataFrame, sets: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -278,7 +268,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, n: int = 5, percent: int = 80)
     ``sets`` holds the ``set_key`` and ``size`` of all sets of ``docs``, as :func:`text_sets` gives them.
     """
     buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
-    links = _links(docs, _candidates(_shared_grams(docs, n, percent, buckets), sets, percent, buckets), n, percent)
+    links = _links(docs, _candidates(_shared_stretches(docs, n, percent, buckets), sets), n, percent)
     return components(links).select(F.col("node").alias("set_key"), "root")
 
 

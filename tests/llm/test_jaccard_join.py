@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from termlens.llm import jaccard_join as jj
@@ -59,6 +60,19 @@ def test_groups_equal_brute_force(spark, monkeypatch, n, percent, seed):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _brute_force(rows, n, percent)
 
 
+def test_common_runs_link_no_sets_but_similar_sets_share_a_stretch():
+    rng = np.random.default_rng(5)
+    common = rng.integers(0, 2**64, 3000, np.uint64)  # every n-gram below occurs in many sets
+    for percent, size in [(90, 10), (90, 47), (90, 400), (80, 4), (80, 31), (80, 300)]:
+        for _ in range(100):
+            own = np.sort(rng.choice(common, size, replace=False))
+            changed = (100 - percent) * size // (100 + percent)
+            other = np.sort(np.concatenate([rng.choice(own, size - changed, replace=False), rng.integers(0, 2**64, changed, np.uint64)]))
+            assert changed == 0 or np.intersect1d(jj.stretches(own, percent), jj.stretches(other, percent)).size
+    sent = [set(jj.stretches(np.sort(rng.choice(common, 400, replace=False)), 90).tolist()) for _ in range(300)]
+    assert len(set().union(*sent)) == sum(map(len, sent))
+
+
 def test_rows_without_id_and_empty_tables(spark):
     rows = [(None, "a b c d"), (None, "x"), (3, "a b c d"), (3, "a b c d"), (2, "A b C d"), (None, None)]
     found = jj.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
