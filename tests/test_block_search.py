@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termlens.operators import block_search as B
 from termlens.operators import search as S
+from termlens.plans import catalog, jobs
 
 WORDS = [["all"], ["all", "even"], ["ALL", "three", "three"], ["nothing"], [], None, ["even", None, "d7"], ["all", "rare"]]
 
@@ -56,3 +57,14 @@ def test_common_words_do_not_multiply_rows(spark):
     assert found.count() == 200
     assert found.agg(F.sum("n_matches")).first()[0] == 60_000
     assert found.agg(F.max(F.size("best"))).first()[0] == 10
+
+
+def test_a_long_log_is_cut_into_fewer_slices_than_it_grows():
+    assert [B.slices_of(n, 100) for n in (0, 1, 100, 101, 800, 6_400, 64_000)] == [1, 1, 1, 2, 8, 8, 80]
+
+
+def test_terms_are_counted_once_for_a_log(spark):
+    docs = spark.createDataFrame([(1, "Hen fox"), (2, "hen")], "doc_id long, text string")
+    queries = spark.createDataFrame([(1, ["hen"])], "query_id long, words array<string>")
+    plan = catalog._log_folded_index(jobs.table_build(docs), queries)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan  # weighing starts from stored counts, not from the texts
