@@ -68,3 +68,24 @@ def test_terms_are_counted_once_for_a_log(spark):
     queries = spark.createDataFrame([(1, ["hen"])], "query_id long, words array<string>")
     plan = catalog._log_folded_index(jobs.table_build(docs), queries)._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan  # weighing starts from stored counts, not from the texts
+
+
+def test_what_is_found_does_not_grow_with_the_blocks(spark):
+    rows, folded = _index(spark, 120, lambda t, d: 1.0 + d % 7)
+    queries = spark.createDataFrame([(i, ["all", f"q{i}"]) for i in range(30)], "query_id bigint, words array<string>")
+    index, bags = B.block_index(folded, block_docs=5), S.query_bags(queries).localCheckpoint()
+    assert index.docs.select("block").distinct().count() > 3 * B.STRETCHES
+    found = B.search_blocks(index, bags, 10, S.TIE_DECIMALS)
+    assert found.count() <= 30 * B.STRETCHES  # a row for each query and stretch of blocks, not for each block
+    want = _expected(rows, ["all"])[:10]
+    for i in (0, 29):
+        got = S.batch_search(index, queries, 10).where(F.col("query_id") == i).orderBy("rank").collect()
+        assert [(r.doc_id, r.score) for r in got] == want
+
+
+def test_a_rare_word_is_found_in_a_late_block(spark):
+    rows, folded = _index(spark, 120, lambda t, d: 1.0)
+    folded = folded.unionByName(spark.createDataFrame([("late", "d118", 2.0)], folded.schema))
+    queries = spark.createDataFrame([(1, ["late"]), (2, ["rare", "late"])], "query_id bigint, words array<string>")
+    got = S.batch_search(B.block_index(folded, block_docs=40), queries).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.doc_id, r.score) for r in got] == [(1, 1, "d118", 2.0), (2, 1, "d118", 2.0), (2, 2, "d005", 1.0)]
