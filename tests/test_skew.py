@@ -93,3 +93,17 @@ def test_a_table_in_one_row_group_is_tokenized_by_several_tasks(spark, scratch_d
     finally:
         for k, v in old.items():
             spark.conf.set(k, v)
+
+
+def test_larger_texts_have_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from termlens.sources import corpus
+
+    monkeypatch.setattr(corpus, "TASK_TEXT", 10_000)
+    for n in (5_000, 20_000):
+        lines = spark.range(n).select(F.lit(1).alias("file_id"), (F.col("id") * 101).alias("byte_offset"), F.repeat(F.lit("a"), 100).alias("line"))
+        tasks = [r["count"] for r in corpus.dealt_lines(lines).groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == n
+        # a share is 100 lines; stretches of one large file are dealt out by a hash
+        assert len(tasks) > n / 200 and max(tasks) <= 1_000
