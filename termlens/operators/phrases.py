@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from termlens.functions.casing import fold_key
 from termlens.functions.text import line_terms
 
+#: Two terms have one of so many numbers, which bounds the table of those that begin a phrase.
+PAIR_NUMBERS = 1 << 22
+
 
 def logged_phrases(log: DataFrame) -> DataFrame:
     """``phrase, terms``: distinct elements of ``words`` that have two or more terms, in lower case.
@@ -24,6 +27,7 @@ def count_phrases(lines: DataFrame, phrases: DataFrame) -> DataFrame:
 
     ``lines`` holds ``doc_id, line``. A place in a line meets only the phrases that begin
     with the two terms found there, and takes along as many terms as the longest phrase has.
+    Most places begin no phrase. They are left out by the numbers of their two terms before places are shuffled.
     """
     longest = phrases.agg(F.coalesce(F.max(F.size("terms")), F.lit(2)).alias("longest")).scalar()
     terms = lines.select("doc_id", F.transform(line_terms(F.col("line")), fold_key).alias("terms")).where(F.size("terms") > 1)
@@ -32,5 +36,7 @@ def count_phrases(lines: DataFrame, phrases: DataFrame) -> DataFrame:
     )
     places = places.withColumns({"one": F.col("here")[0], "two": F.col("here")[1]})
     keyed = phrases.withColumns({"one": F.col("terms")[0], "two": F.col("terms")[1]})
+    number = F.pmod(F.xxhash64("one", "two"), F.lit(PAIR_NUMBERS)).alias("number")
+    places = places.select("*", number).join(F.broadcast(keyed.select(number).distinct()), "number", "left_semi")
     found = places.join(keyed, ["one", "two"]).where(F.slice("here", F.lit(1), F.size("terms")) == F.col("terms"))
     return found.groupBy(F.col("phrase").alias("term"), "doc_id").agg(F.count(F.lit(1)).alias("n"))
