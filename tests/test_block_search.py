@@ -89,3 +89,11 @@ def test_a_rare_word_is_found_in_a_late_block(spark):
     queries = spark.createDataFrame([(1, ["late"]), (2, ["rare", "late"])], "query_id bigint, words array<string>")
     got = S.batch_search(B.block_index(folded, block_docs=40), queries).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.rank, r.doc_id, r.score) for r in got] == [(1, 1, "d118", 2.0), (2, 1, "d118", 2.0), (2, 2, "d005", 1.0)]
+
+
+def test_each_cell_is_a_task_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(B, "LEAST_QUERIES", 10)
+    _, folded = _index(spark, 20, lambda t, d: 1.0)
+    queries = spark.createDataFrame([(i, ["all", f"q{i}"]) for i in range(80)], "query_id bigint, words array<string>")
+    found = B.search_blocks(B.block_index(folded), S.query_bags(queries), 10, S.TIE_DECIMALS)
+    assert found.select(F.spark_partition_id()).distinct().count() == B.FEW_SLICES
