@@ -107,3 +107,16 @@ def test_larger_texts_have_more_tasks_and_not_larger_ones(spark, monkeypatch):
         assert sum(tasks) == n
         # a share is 100 lines; stretches of one large file are dealt out by a hash
         assert len(tasks) > n / 200 and max(tasks) <= 1_000
+
+
+def test_counts_of_larger_texts_are_added_up_in_more_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from termlens.sources import corpus
+
+    monkeypatch.setattr(corpus, "TASK_TEXT", 10_000)
+    files = spark.createDataFrame([(1, "/a/x"), (2, "/b/x"), (3, "/b/y")], "file_id long, path string")
+    lines = spark.range(30_000).select((F.col("id") % 3 + 1).alias("file_id"), (F.col("id") * 11).alias("byte_offset"), F.concat(F.lit("w"), F.col("id") + 10_000).alias("line"))
+    counts = jobs.listing_build(files, lines).counts
+    tasks = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 30_000 and len(tasks) > 15 and max(tasks) < 2_500
