@@ -57,8 +57,12 @@ def merge_batch(batch: DataFrame, batch_id: int, state_dir: str, with_index_part
     paths = _paths(state_dir)
     batch = batch.persist()
     try:
-        added = count_terms(tokenize(batch_lines(batch)))
-        before = store.read_before(spark, paths["counts"], batch_id, COUNTS)
+        added = count_terms(tokenize(batch_lines(batch))).persist()
+        # Most documents are new, so the few that are not leave little of the store to be shuffled. Their names
+        # are counted here, so that Spark knows their size when it plans the join.
+        names = added.select("doc_id").distinct().persist()
+        names.count()
+        before = store.read_before(spark, paths["counts"], batch_id, COUNTS).join(names, "doc_id", "left_semi")
         old = store.latest(before.join(added.select("term", "doc_id"), ["term", "doc_id"], "left_semi"),
                            ["term", "doc_id"], ["n"])
         merged = (
@@ -88,7 +92,8 @@ def merge_batch(batch: DataFrame, batch_id: int, state_dir: str, with_index_part
                 .withColumn("seen", F.lit(True))
             )
             store.write_merged_batch(docs, paths["docs"], batch_id, f"{DOCS}, seen boolean", ["doc_id"], ["seen"])
-        merged.unpersist()
+        for kept in (merged, names, added):
+            kept.unpersist()
     finally:
         batch.unpersist()
 
